@@ -428,7 +428,7 @@ FROM fact_payment GROUP BY 1, 2
 
 DERIVE_SETTLEMENTS_SQL = """
 WITH f AS (SELECT payment_id, SUM(fee_amount) AS fees FROM fact_fees GROUP BY payment_id)
-SELECT p.merchant_id, p.date_id, p.currency_id, COUNT(*)::BIGINT AS payment_count,
+SELECT row_number() OVER (ORDER BY p.date_id, p.merchant_id, p.currency_id)::BIGINT AS settlement_id, p.merchant_id, p.date_id, p.currency_id, COUNT(*)::BIGINT AS payment_count,
        CAST(SUM(p.amount) AS DECIMAL(38,2)) AS gross_amount, CAST(COALESCE(SUM(f.fees), 0) AS DECIMAL(38,2)) AS total_fees,
        CAST(SUM(p.amount) - COALESCE(SUM(f.fees), 0) AS DECIMAL(38,2)) AS net_amount
 FROM fact_payment p LEFT JOIN f USING (payment_id)

@@ -261,6 +261,29 @@ FACT_WALLET_BALANCE_DAILY = TableSpec(
     money_column="ending_balance",
 )
 
+FACT_SETTLEMENT = TableSpec(
+    "fact_settlement",
+    (
+        _l("settlement_id"),
+        _l("merchant_id"),
+        _i("date_id"),
+        _h("currency_id"),
+        Column("payment_count", T.LongType()),
+        Column("gross_amount", MONEY_TOTAL),
+        Column("total_fees", MONEY_TOTAL),
+        Column("net_amount", MONEY_TOTAL),
+    ),
+    ("settlement_id",),
+    foreign_keys=(
+        ForeignKey("merchant_id", "dim_merchant", "merchant_id"),
+        ForeignKey("currency_id", "dim_currency", "currency_id"),
+    ),
+    day_keys=("date_id",),
+    month_from="date_id",
+    sort_by=("merchant_id", "date_id"),
+    money_column="net_amount",
+)
+
 STG_PAYMENT = TableSpec(
     "stg_payment",
     (
@@ -308,7 +331,7 @@ STAGING = (STG_PAYMENT, STG_FEES)
 LOADED = DIMENSIONS + FACTS
 CHECKED = LOADED + STAGING
 
-TABLES = {t.name: t for t in (DIM_DATE,) + CHECKED + (ETL_WATERMARK,)}
+TABLES = {t.name: t for t in (DIM_DATE,) + CHECKED + (FACT_SETTLEMENT, ETL_WATERMARK)}
 
 # Payload columns a payment change overwrites, in the order of the fact.
 PAYMENT_PAYLOAD = (
