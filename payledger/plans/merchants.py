@@ -433,5 +433,5 @@ SELECT row_number() OVER (ORDER BY p.date_id, p.merchant_id, p.currency_id)::BIG
        CAST(SUM(p.amount) - COALESCE(SUM(f.fees), 0) AS DECIMAL(38,2)) AS net_amount
 FROM fact_payment p LEFT JOIN f USING (payment_id)
 WHERE p.status = 'approved' AND NOT p.is_deleted
-GROUP BY 1, 2, 3
+GROUP BY p.merchant_id, p.date_id, p.currency_id
 """
