@@ -485,6 +485,8 @@ SELECT * FROM u UNION ALL SELECT * FROM i
 
 INCREMENTAL_FEE_LOAD_SQL = _fee_load_sql("SELECT * FROM fact_payment")
 
+FEE_LOAD_AFTER_PAYMENT_LOAD_SQL = _fee_load_sql(_MERGED_PAYMENTS)
+
 REJECTED_FEE_CHANGES_SQL = f"""
 WITH mp AS ({_MERGED_PAYMENTS}),
 s AS (SELECT * FROM stg_fees WHERE last_updated > {_W})
