@@ -43,9 +43,16 @@ BLOOM_COLUMNS = {"fact_payment": ("customer_id", "reference"), "fact_transfer":
 
 
 class Warehouse:
+    """Versioned tables below ``root``; one writer per warehouse at a time.
+
+    The manifest is read once and then kept in step with this writer's own
+    commits, so looking up a table's current version costs no Spark job.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, dict] | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -57,12 +64,19 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def _load_versions(self) -> dict[str, dict]:
+        if self._versions is None:
+            latest: dict[str, dict] = {}
+            m = self.manifest()
+            if m is not None:
+                for r in m.collect():
+                    if r["table_name"] not in latest or r["version"] > latest[r["table_name"]]["version"]:
+                        latest[r["table_name"]] = r.asDict()
+            self._versions = latest
+        return self._versions
+
     def current(self, name: str):
-        m = self.manifest()
-        if m is None:
-            return None
-        rows = m.where(F.col("table_name") == name).orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
+        return self._load_versions().get(name)
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -84,12 +98,10 @@ class Warehouse:
         cols = spec.column_names + (["month"] if with_month and spec.month_from else [])
         return df.select(*cols)
 
-    def _commit(self, name: str, version: int, path: str, rows: int, by_month: bool) -> None:
-        entry = self.spark.createDataFrame(
-            [(name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month)],
-            MANIFEST_SCHEMA,
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+    def _commit(self, name: str, version: int, path: str, rows: int | None, by_month: bool) -> None:
+        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month)
+        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._load_versions()[name] = dict(zip(MANIFEST_SCHEMA.names, row))
 
     def adopt(self, name: str, path: str) -> None:
         """Make an existing Parquet table the current version of ``name`` without copying it.
@@ -98,7 +110,7 @@ class Warehouse:
         """
         current = self.current(name)
         version = 0 if current is None else current["version"] + 1
-        self._commit(name, version, path, -1, False)
+        self._commit(name, version, path, None, False)
 
     def write(self, df: DataFrame, name: str, spec: TableSpec | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and commit it; returns the committed table."""
@@ -123,6 +135,5 @@ class Warehouse:
         for c in BLOOM_COLUMNS.get(name, ()):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         writer.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._commit(name, version, path, rows, by_month)
+        self._commit(name, version, path, None, by_month)
         return self.read(name)
