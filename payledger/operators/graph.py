@@ -10,7 +10,6 @@ keeps plans from growing with the number of rounds.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,16 +90,13 @@ def shortest_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-def pagerank(
-    weighted: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500, checkpoint_every: int = 10
-) -> DataFrame:
+def pagerank(weighted: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
     """(node, rank) of the stationary PageRank over weighted directed edges (src, dst, w).
 
     Rank of nodes without outgoing edges is spread evenly over all nodes.
     Iterates until the largest change of a rank is below ``tol``.  Each round
-    is one aggregate that yields both the change and the next round's dangling
-    mass; rank tables are persisted, and checkpointed every
-    ``checkpoint_every`` rounds to bound lineage and plan size.
+    writes its rank table to the checkpoint folder and runs one aggregate that
+    yields both the change and the next round's dangling mass.
     """
     spark = weighted.sparkSession
     ensure_checkpoint_dir(spark)
@@ -118,7 +114,7 @@ def pagerank(
     step = weighted.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).cast("double").alias("p")).checkpoint(eager=True)
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for i in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = (
             step.join(rank.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -129,14 +125,13 @@ def pagerank(
         new = nodes.join(contrib, "node", "left").select(
             "node", "dangling", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
-        # Cut the lineage to the shared folder every few rounds; keep the rounds between in memory/disk.
-        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        # Each round's ranks go to the shared folder: lineage and plan size stay one round deep.
+        new = new.checkpoint(eager=True)
         stats = (
             new.join(rank.select("node", F.col("rank").alias("_old")), "node")
             .agg(F.max(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("dangling"), F.col("rank"))))
             .first()
         )
-        rank.unpersist()
         rank = new
         dangling_mass = stats[1] or 0.0
         if stats[0] is not None and stats[0] < tol:
