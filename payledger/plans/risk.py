@@ -21,6 +21,7 @@ from payledger.functions.exprs import (
     month_of,
     status_is,
 )
+from payledger.operators.runs import flagged_runs
 from payledger.schema import MONEY_TOTAL
 from payledger.sources.tables import Tables
 
@@ -102,45 +103,32 @@ def customer_daily_velocity(payments: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def decline_streaks(payments: DataFrame, min_length: int = 3) -> DataFrame:
+def decline_streaks(payments: DataFrame, min_length: int = 3, partitions: int | None = None) -> DataFrame:
     """Maximal runs of at least ``min_length`` consecutive declines per customer (by day, then id).
 
-    Gaps and islands: the difference between a row's position among all of
-    the customer's rows and among its rows of the same declined-or-not kind is
-    constant along a run.  Only five narrow columns enter the window.
+    Runs are found without a per-customer window (``operators.runs``): a
+    customer with a third of all payments is spread over many partitions.
+    ``ended_approved`` tells whether the customer's next payment exists and
+    has status exactly 'approved'.
     """
-    p = payments.select(
-        "customer_id",
-        "payment_id",
-        "date_id",
-        cleaned_status_is("declined").alias("_declined"),
-        F.coalesce(F.col("status") == APPROVED, F.lit(False)).alias("_approved"),
+    runs = flagged_runs(
+        payments,
+        key="customer_id",
+        day="date_id",
+        row_id="payment_id",
+        flag=cleaned_status_is("declined"),
+        ok=F.col("status") == APPROVED,
+        min_length=min_length,
+        partitions=partitions,
     )
-    order = ["date_id", "payment_id"]
-    all_rows = Window.partitionBy("customer_id").orderBy(*order)
-    same_kind = Window.partitionBy("customer_id", "_declined").orderBy(*order)
-    runs = p.select(
-        "*",
-        (F.row_number().over(all_rows) - F.row_number().over(same_kind)).alias("_run"),
-        F.lead("_approved").over(all_rows).alias("_next_approved"),
-    ).where(F.col("_declined"))
-    return (
-        runs.groupBy("customer_id", "_run")
-        .agg(
-            F.min(F.struct(*order)).alias("_first"),
-            F.max(F.struct(*order, "_next_approved")).alias("_last"),
-            F.count(F.lit(1)).alias("streak_length"),
-        )
-        .where(F.col("streak_length") >= min_length)
-        .select(
-            "customer_id",
-            F.col("_first.payment_id").alias("first_payment_id"),
-            F.col("_last.payment_id").alias("last_payment_id"),
-            "streak_length",
-            F.col("_first.date_id").alias("first_day"),
-            F.col("_last.date_id").alias("last_day"),
-            F.coalesce(F.col("_last._next_approved"), F.lit(False)).alias("ended_approved"),
-        )
+    return runs.select(
+        F.col("key").alias("customer_id"),
+        F.col("first_id").alias("first_payment_id"),
+        F.col("last_id").alias("last_payment_id"),
+        F.col("length").alias("streak_length"),
+        "first_day",
+        "last_day",
+        F.coalesce(F.col("next_ok"), F.lit(False)).alias("ended_approved"),
     )
 
 
