@@ -1,4 +1,4 @@
-"""The four published reports: approval rate, merchant net, decline reasons, dispute rate.
+"""The four standard reports: approval rate, merchant net, decline reasons, dispute rate.
 
 Plans aggregate on integer keys first and attach dimension text afterwards, so
 the wide fact is scanned once with pruned columns, partially aggregated on the
@@ -61,7 +61,7 @@ def _by_merchant_name(per_merchant: DataFrame, merchants: DataFrame, sums: list[
 def merchant_net(payments: DataFrame, merchants: DataFrame, fees: DataFrame, per_payment: bool = False) -> DataFrame:
     """Approved gross, fees and net per merchant name, highest net first.
 
-    By default this reproduces the published report, which joins fee rows
+    By default this keeps the standard report's arithmetic, which joins fee rows
     before summing, so a payment with k fees adds its amount k times to
     ``gross_approved``.  ``per_payment=True`` counts every payment once.
 

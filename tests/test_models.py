@@ -1,4 +1,4 @@
-"""Learned jobs judged on held-out data."""
+"""Learned jobs evaluated on held-out data."""
 
 import datetime as dt
 
