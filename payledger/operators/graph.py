@@ -90,50 +90,52 @@ def shortest_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-def pagerank(weighted: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+def pagerank(weighted: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000, chain: int = 6) -> DataFrame:
     """(node, rank) of the stationary PageRank over weighted directed edges (src, dst, w).
 
-    Rank of nodes without outgoing edges is spread evenly over all nodes.
-    Iterates until the largest change of a rank is below ``tol``.  Each round
-    writes its rank table to the checkpoint folder and runs one aggregate that
-    yields both the change and the next round's dangling mass.
+    Rank of nodes without outgoing edges is spread evenly over all nodes, as
+    is the teleport share.  With both uniform, the PageRank vector is the
+    solution ``x`` of ``x = damping * P'x + (1 - damping) / N`` scaled to sum
+    to 1, where ``P'`` simply drops dangling nodes' mass.  That iteration
+    needs no per-round scalar, so ``chain`` rounds run as one plan; after each
+    chain the vector is checkpointed and one aggregate gives the largest
+    change of the normalised rank, which must fall below ``tol``.
     """
     spark = weighted.sparkSession
     ensure_checkpoint_dir(spark)
     out = weighted.groupBy("src").agg(F.sum("w").alias("out"))
     nodes = (
-        weighted.select(F.col("src").alias("node"))
-        .unionByName(weighted.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-        .select("node", F.col("_has_out").isNull().alias("dangling"))
+        weighted.select(F.col("src").alias("node")).unionByName(weighted.select(F.col("dst").alias("node"))).distinct()
     ).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
     step = weighted.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).cast("double").alias("p")).checkpoint(eager=True)
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for _ in range(max_rounds):
-        contrib = (
-            step.join(rank.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-            .withColumnRenamed("dst", "node")
-        )
-        base = (1 - damping) / n + damping * dangling_mass / n
-        new = nodes.join(contrib, "node", "left").select(
-            "node", "dangling", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        # Each round's ranks go to the shared folder: lineage and plan size stay one round deep.
-        new = new.checkpoint(eager=True)
-        stats = (
-            new.join(rank.select("node", F.col("rank").alias("_old")), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("dangling"), F.col("rank"))))
-            .first()
+    teleport = (1 - damping) / n
+    x = nodes.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
+    total = 1.0
+    done = 0
+    while done < max_rounds:
+        nxt = x
+        for _ in range(chain):
+            contrib = (
+                step.join(nxt.select(F.col("node").alias("src"), "x"), "src")
+                .groupBy("dst")
+                .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
+                .withColumnRenamed("dst", "node")
+            )
+            nxt = nodes.join(contrib, "node", "left").select(
+                "node", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("x")
+            )
+        nxt = nxt.checkpoint(eager=True)
+        done += chain
+        new_total = nxt.agg(F.sum("x")).first()[0]
+        delta = (
+            nxt.join(x.select("node", F.col("x").alias("_old")), "node")
+            .agg(F.max(F.abs(F.col("x") / F.lit(new_total) - F.col("_old") / F.lit(total))))
+            .first()[0]
         )
-        rank = new
-        dangling_mass = stats[1] or 0.0
-        if stats[0] is not None and stats[0] < tol:
+        x, total = nxt, new_total
+        if delta is not None and delta < tol:
             break
-    return rank.select("node", "rank")
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

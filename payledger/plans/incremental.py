@@ -38,6 +38,7 @@ from payledger.operators.merge import (
     resolve_fee_changes,
     restrict,
 )
+from payledger.functions.exprs import month_of
 from payledger.schema import FEES_BOOKMARK, PAYMENT_BOOKMARK, PAYMENT_PAYLOAD, STG_FEES
 from payledger.session import ensure_checkpoint_dir, new_run_dir
 from payledger.sources.store import Warehouse
@@ -189,6 +190,42 @@ def advance_bookmarks(
 # ----------------------------------------------------------------- the load
 
 
+def touched_months(target: DataFrame, keyed_changes: DataFrame, keys: list[str]) -> list[int]:
+    """Months a merge can change: those of target rows matching a change, and those the changes carry.
+
+    One value per month reaches the driver, a list bounded by the calendar.
+    """
+    hit = restrict(target.select(*keys, "date_id"), keyed_changes, keys)
+    months = hit.select(month_of("date_id").alias("m")).unionByName(keyed_changes.select(month_of("date_id").alias("m")))
+    return sorted(int(r["m"]) for r in months.distinct().collect() if r["m"] is not None)
+
+
+def write_merged_payments(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Merge payment changes into the warehouse's fact, rewriting only the months they touch."""
+    payments = wh.read("fact_payment")
+    last_id = largest(payments, "payment_id")
+    if wh.current("fact_payment").get("parts") is None:
+        return wh.write(merge_payments(payments, changes, last_id), "fact_payment")
+    months = touched_months(
+        payments.where(F.col("reference").isNotNull()).withColumnRenamed("reference", "payment_reference"),
+        changes,
+        ["payment_reference"],
+    )
+    target = wh.read("fact_payment", months=months)
+    return wh.write(merge_payments(target, changes, last_id), "fact_payment", months=months)
+
+
+def write_merged_fees(wh: Warehouse, resolved: DataFrame) -> DataFrame:
+    """Merge resolved fee changes into the warehouse's fee fact, rewriting only the months they touch."""
+    fees = wh.read("fact_fees")
+    last_id = largest(fees, "fee_id")
+    if wh.current("fact_fees").get("parts") is None:
+        return wh.write(merge_fees(fees, resolved, last_id), "fact_fees")
+    months = touched_months(fees, resolved, ["payment_id", "fee_type"])
+    target = wh.read("fact_fees", months=months)
+    return wh.write(merge_fees(target, resolved, last_id), "fact_fees", months=months)
+
+
 def init_bookmarks(wh: Warehouse, default: dt.datetime | None = DEFAULT_MARK) -> None:
     """Create the bookmark table with one row per process when it does not exist yet."""
     if not wh.exists("etl_watermark"):
@@ -277,8 +314,7 @@ def incremental_load(wh: Warehouse, payment_staging: DataFrame, fee_staging: Dat
     payments = wh.read("fact_payment")
     p_stats = _payment_stats(payments, p_changes)
     if p_stats["changes"]:
-        merged = merge_payments(payments, p_changes, largest(payments, "payment_id"))
-        payments = wh.write(merged, "fact_payment")
+        payments = write_merged_payments(wh, p_changes)
 
     fees = wh.read("fact_fees")
     resolved, rejected = resolve_fee_changes(f_changes, payments)
@@ -286,7 +322,7 @@ def incremental_load(wh: Warehouse, payment_staging: DataFrame, fee_staging: Dat
     rejected = rejected.checkpoint(eager=True)
     f_stats = _fee_stats(fees, resolved, rejected, f_changes)
     if f_stats["changes"]:
-        wh.write(merge_fees(fees, resolved, largest(fees, "fee_id")), "fact_fees")
+        write_merged_fees(wh, resolved)
         if f_stats["rejected"]:
             keep_rejects(wh, rejected)
 
@@ -331,8 +367,7 @@ def run_incremental_payment_load(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     changes = fresh(t.stg_payment, DEFAULT_MARK).checkpoint(eager=True)
     require_unique(changes, ["payment_reference"], "stg_payment")
-    payments = wh.read("fact_payment")
-    merged = wh.write(merge_payments(payments, changes, largest(payments, "payment_id")), "fact_payment")
+    merged = write_merged_payments(wh, changes)
     newest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
     wh.write(spark.createDataFrame([(PAYMENT_BOOKMARK, newest)], BOOKMARK_SCHEMA), "etl_watermark")
     return merged
@@ -346,8 +381,7 @@ def run_incremental_fee_load(spark: SparkSession, base: str) -> DataFrame:
     changes = fresh(t.stg_fees, DEFAULT_MARK).checkpoint(eager=True)
     require_unique(changes, ["payment_reference", "fee_type"], "stg_fees")
     resolved, rejected = resolve_fee_changes(changes, t.fact_payment)
-    fees = wh.read("fact_fees")
-    merged = wh.write(merge_fees(fees, resolved, largest(fees, "fee_id")), "fact_fees")
+    merged = write_merged_fees(wh, resolved.checkpoint(eager=True))
     keep_rejects(wh, rejected)
     newest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
     wh.write(spark.createDataFrame([(FEES_BOOKMARK, newest)], BOOKMARK_SCHEMA), "etl_watermark")

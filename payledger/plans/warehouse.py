@@ -48,6 +48,16 @@ def busiest_customer(payments: DataFrame) -> int:
     return int(row["customer_id"])
 
 
+def months_between(first_day: int, last_day: int) -> list[int]:
+    """The ``yyyymm`` months from the month of ``first_day`` to that of ``last_day``."""
+    months = []
+    y, m = divmod(first_day // 100, 100)
+    while y * 100 + m <= last_day // 100:
+        months.append(y * 100 + m)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
+
+
 def customer_payments(laid_out: DataFrame, customer_id: int, first_day: int, last_day: int) -> DataFrame:
     """One customer's payments within an inclusive day range, from a month-partitioned payment table.
 
@@ -120,8 +130,11 @@ def run_customer_payment_lookup(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     wh = Warehouse(spark, new_run_dir(spark, "customer_payment_lookup"))
     wh.write(t.fact_payment, "fact_payment")
-    laid_out = wh.read("fact_payment", with_month=True)
-    return customer_payments(laid_out, busiest_customer(laid_out), 20250101, 20250331)
+    customer = busiest_customer(wh.read("fact_payment"))
+    first, last = 20250101, 20250331
+    # Only the month folders of the day range are opened at all.
+    laid_out = wh.read("fact_payment", with_month=True, months=months_between(first, last))
+    return customer_payments(laid_out, customer, first, last)
 
 
 def run_stage_payment_changes(spark: SparkSession, base: str) -> DataFrame:

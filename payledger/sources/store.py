@@ -11,7 +11,10 @@ current.  A single writer per warehouse is assumed.
 Fact tables are written laid out by month (``yyyymm`` of their day key):
 range-partitioned on (month, lookup keys) so each task writes a contiguous
 slice, sorted inside files by the lookup keys, so day filters prune folders
-and key filters skip row groups by their min/max statistics.
+and key filters skip row groups by their min/max statistics.  A version of a
+laid-out fact records which folder holds each month, so a change that touches
+a few months writes only those months; the other month folders of the
+previous version are shared, never copied.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("by_month", T.BooleanType()),
+        T.StructField("parts", T.MapType(T.IntegerType(), T.StringType())),
     ]
 )
 
@@ -81,25 +85,33 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
-    def read(self, name: str, with_month: bool = False) -> DataFrame:
+    def read(self, name: str, with_month: bool = False, months=None) -> DataFrame:
+        """The current version of ``name``; ``months`` limits a month-laid-out fact to those month folders."""
         row = self.current(name)
         if row is None:
             raise KeyError(f"table {name} has no committed version in {self.root}")
         spec = TABLES.get(name)
         if spec is None:
             return self.spark.read.parquet(row["path"])
-        if row["by_month"]:
-            fields = [*spec.schema.fields, T.StructField("month", T.IntegerType())]
-            df = self.spark.read.schema(T.StructType(fields)).parquet(row["path"])
+        parts = row.get("parts")
+        if parts is not None:
+            wanted = sorted(m for m in parts if months is None or m in set(months))
+            paths = [parts[m] for m in wanted]
+            if not paths:
+                df = self.spark.createDataFrame([], spec.schema)
+            else:
+                df = self.spark.read.schema(spec.schema).parquet(*paths)
         else:
             df = self.spark.read.schema(spec.schema).parquet(row["path"])
-            if spec.month_from:
-                df = df.withColumn("month", month_of(spec.month_from))
+            if months is not None and spec.month_from:
+                df = df.where(month_of(spec.month_from).isin(list(months)))
+        if spec.month_from:
+            df = df.withColumn("month", month_of(spec.month_from))
         cols = spec.column_names + (["month"] if with_month and spec.month_from else [])
         return df.select(*cols)
 
-    def _commit(self, name: str, version: int, path: str, rows: int | None, by_month: bool) -> None:
-        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month)
+    def _commit(self, name: str, version: int, path: str, rows: int | None, by_month: bool, parts=None) -> None:
+        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month, parts)
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._load_versions()[name] = dict(zip(MANIFEST_SCHEMA.names, row))
 
@@ -112,8 +124,14 @@ class Warehouse:
         version = 0 if current is None else current["version"] + 1
         self._commit(name, version, path, None, False)
 
-    def write(self, df: DataFrame, name: str, spec: TableSpec | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and commit it; returns the committed table."""
+    def write(self, df: DataFrame, name: str, spec: TableSpec | None = None, months=None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and commit it; returns the committed table.
+
+        For a month-laid-out fact, ``months`` makes the write partial: ``df``
+        is the complete new content of exactly those months (rows of other
+        months are dropped), and every other month folder of the current
+        version is carried into the new version unchanged, not rewritten.
+        """
         spec = spec or TABLES.get(name)
         current = self.current(name)
         version = 1 if current is None else current["version"] + 1
@@ -121,11 +139,15 @@ class Warehouse:
         writer_df = df
         writer = None
         by_month = bool(spec is not None and spec.month_from)
+        if months is not None and not (by_month and current is not None and current.get("parts") is not None):
+            months = None  # no month map yet: the first laid-out version is written whole
         if spec is not None:
             writer_df = df.select(*spec.column_names)
             if spec.month_from:
                 keys = ["month", *spec.sort_by]
                 writer_df = writer_df.withColumn("month", month_of(spec.month_from))
+                if months is not None:
+                    writer_df = writer_df.where(F.col("month").isin([int(m) for m in months]))
                 n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 writer_df = writer_df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 writer = writer_df.write.partitionBy("month")
@@ -135,5 +157,13 @@ class Warehouse:
         for c in BLOOM_COLUMNS.get(name, ()):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         writer.mode("errorifexists").parquet(path)
-        self._commit(name, version, path, None, by_month)
+        parts = None
+        if by_month:
+            try:
+                written = [r[0] for r in self.spark.read.parquet(path).select("month").distinct().collect()]
+            except AnalysisException:
+                written = []  # nothing was written: the version holds no month folder of its own
+            parts = {} if months is None else {m: p for m, p in current["parts"].items() if m not in set(months)}
+            parts.update({int(m): f"{path}/month={m}" for m in written if m is not None})
+        self._commit(name, version, path, None, by_month, parts)
         return self.read(name)

@@ -20,8 +20,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.operators.merge import fresh, largest, merge_fees, merge_payments, require_unique, resolve_fee_changes
-from payledger.plans.incremental import BOOKMARK_SCHEMA, DEFAULT_MARK, init_bookmarks, keep_rejects, read_bookmarks, warehouse_over
+from payledger.operators.merge import fresh, require_unique, resolve_fee_changes
+from payledger.plans.incremental import (
+    BOOKMARK_SCHEMA,
+    DEFAULT_MARK,
+    init_bookmarks,
+    keep_rejects,
+    read_bookmarks,
+    warehouse_over,
+    write_merged_fees,
+    write_merged_payments,
+)
 from payledger.schema import FEES_BOOKMARK, PAYMENT_BOOKMARK, STG_FEES, STG_PAYMENT, TableSpec
 from payledger.session import ensure_checkpoint_dir
 from payledger.sources.store import Warehouse
@@ -66,8 +75,7 @@ def stream_payment_changes(
         if changes.isEmpty():
             return
         require_unique(changes, ["payment_reference"], "stg_payment")
-        payments = wh.read("fact_payment")
-        wh.write(merge_payments(payments, changes, largest(payments, "payment_id")), "fact_payment")
+        write_merged_payments(wh, changes)
         _advance(wh, PAYMENT_BOOKMARK, changes)
 
     _run(change_stream(wh, folder, STG_PAYMENT, file_glob), apply, checkpoint)
@@ -88,8 +96,7 @@ def stream_fee_changes(
         require_unique(changes, ["payment_reference", "fee_type"], "stg_fees")
         resolved, rejected = resolve_fee_changes(changes, wh.read("fact_payment"))
         resolved = resolved.checkpoint(eager=True)
-        fees = wh.read("fact_fees")
-        wh.write(merge_fees(fees, resolved, largest(fees, "fee_id")), "fact_fees")
+        write_merged_fees(wh, resolved)
         keep_rejects(wh, rejected)
         _advance(wh, FEES_BOOKMARK, changes)
 
