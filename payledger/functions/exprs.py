@@ -98,14 +98,22 @@ def _field(value: Column) -> Column:
     return F.when(s.isNull(), F.lit("~")).otherwise(F.concat(F.length(s).cast("string"), F.lit(":"), s))
 
 
+def row_fingerprint(*values) -> Column:
+    """SHA-256 of the values' length-prefixed text; equal exactly when every value is equal.
+
+    Nulls are marked, so a null differs from every text, and the length
+    prefix keeps values from running into each other when columns swap.
+    """
+    return F.sha2(F.concat_ws("|", *[_field(col(v)) for v in values]), 256)
+
+
 def fingerprint(reference) -> Column:
     """Row fingerprint over a payment's reference and its ten payload columns.
 
     A null decline reason counts as empty text and flags render as 0/1, as in
-    the reconciliation rule.  Every field is length-prefixed and nulls are
-    marked, so the fingerprint is equal exactly when all eleven values are.
+    the reconciliation rule.
     """
-    fields = [
+    return row_fingerprint(
         col(reference),
         F.col("date_id"),
         F.col("customer_id"),
@@ -117,5 +125,4 @@ def fingerprint(reference) -> Column:
         F.col("status"),
         F.coalesce(F.col("decline_reason"), F.lit("")),
         F.when(F.col("is_refund"), F.lit(1)).when(~F.col("is_refund"), F.lit(0)),
-    ]
-    return F.sha2(F.concat_ws("|", *[_field(f) for f in fields]), 256)
+    )

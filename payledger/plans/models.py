@@ -74,14 +74,14 @@ def dispute_risk_model(
     )
     feats = feats.join(merchant_rate, "merchant_id", "left").fillna({"merchant_rate": overall})
     cats = ["risk_tier", "industry", "kyc_level", "kyc_status", "method"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep"))
     stages.append(
         VectorAssembler(
             inputCols=["log_amount", "refund", "inactive", "merchant_rate", *[f"{c}_oh" for c in cats]], outputCol="features"
         )
     )
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01))
     labelled = feats.withColumn("label", F.col("disputed").cast("double"))
     model = Pipeline(stages=stages).fit(labelled.where(F.col("split") == "train"))
     scored = model.transform(labelled)
