@@ -13,10 +13,12 @@ only those records, a table bounded by the number of partitions.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,6 +130,9 @@ def flagged_runs(
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    # Ship the partition function by value: Python workers need numpy and
+    # pandas, not this package on their path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     found = ranged.mapInPandas(_partition_runs, RUN_SCHEMA).checkpoint(eager=True)
 
     runs = found.where(F.col("kind") == "run")

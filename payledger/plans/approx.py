@@ -52,10 +52,8 @@ def approx_heavy_hitter_wallets(transfers: DataFrame, share: float = 0.01) -> Da
         "transfer_id", F.explode(F.array_distinct(F.array("from_wallet_id", "to_wallet_id"))).alias("wallet_id")
     )
     counts = ends.groupBy("wallet_id").agg(F.count(F.lit(1)).alias("est_transfers"))
-    total = transfers.agg(F.count(F.lit(1)).alias("_t"))
-    return counts.join(F.broadcast(total), F.col("est_transfers") >= F.col("_t") * F.lit(share)).select(
-        "wallet_id", "est_transfers"
-    )
+    total = transfers.count()  # one number reaches the driver and becomes the threshold
+    return counts.where(F.col("est_transfers") >= F.lit(share * total)).select("wallet_id", "est_transfers")
 
 
 def run_approx_distinct_payers_by_merchant(spark: SparkSession, base: str) -> DataFrame:

@@ -388,8 +388,13 @@ def run_incremental_fee_load(spark: SparkSession, base: str) -> DataFrame:
     return merged
 
 
-def _merged_payments(t: Tables) -> DataFrame:
-    return incremental_payment_load(t.fact_payment, t.stg_payment, DEFAULT_MARK)
+def _merged_payments(t: Tables, label: str) -> DataFrame:
+    """The payment fact after the payment load, written once so later steps read it instead of recomputing it."""
+    wh = warehouse_over(t.spark, t.base, label, tables=("fact_payment",))
+    ensure_checkpoint_dir(t.spark)
+    changes = fresh(t.stg_payment, DEFAULT_MARK).checkpoint(eager=True)
+    require_unique(changes, ["payment_reference"], "stg_payment")
+    return write_merged_payments(wh, changes)
 
 
 def run_fresh_payment_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -418,13 +423,13 @@ def run_assign_payment_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def run_fee_merge_outcomes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return fee_merge_outcomes(t.stg_fees, _merged_payments(t), t.fact_fees)
+    return fee_merge_outcomes(t.stg_fees, _merged_payments(t, "fee_merge_outcomes"), t.fact_fees)
 
 
 def run_rejected_fee_changes(spark: SparkSession, base: str) -> DataFrame:
     """Rejects of the fee load against the merged payments, kept in a reject table for a later retry."""
     t = Tables(spark, base)
-    rejected = rejected_fee_changes(t.stg_fees, _merged_payments(t))
+    rejected = rejected_fee_changes(t.stg_fees, _merged_payments(t, "rejected_fee_changes"))
     wh = Warehouse(spark, new_run_dir(spark, "rejected_fee_changes"))
     keep_rejects(wh, rejected)
     return wh.read("rejected_fee_changes")
