@@ -1,9 +1,16 @@
 """The incremental loaders equal their reference SQL, and the load is idempotent and restartable."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from payledger.operators.merge import fresh, largest, merge_payments
 from payledger.plans import incremental as I
-from tests.oracle import assert_same, duck
+from payledger.schema import STG_PAYMENT
+from payledger.sources.store import Warehouse
+from payledger.sources.tables import Tables
+from tests.oracle import assert_same, duck, rows_of_spark
 
 CASES = [
     (I.run_fresh_payment_changes, I.FRESH_PAYMENT_CHANGES_SQL),
@@ -27,16 +34,6 @@ def test_load_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, base), duck(base), sql)
 
 
-import datetime as dt  # noqa: E402
-
-from pyspark.sql import functions as F  # noqa: E402
-
-from payledger.operators.merge import fresh, largest, merge_payments  # noqa: E402
-from payledger.schema import STG_PAYMENT  # noqa: E402
-from payledger.sources.store import Warehouse  # noqa: E402
-from payledger.sources.tables import Tables  # noqa: E402
-from tests.oracle import rows_of_spark  # noqa: E402
-
 
 def _second_batch(spark, wh, folder):
     """Made-up changes after the first load: updates, a month move, a new payment, a tombstone."""

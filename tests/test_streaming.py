@@ -1,5 +1,7 @@
 """Streaming jobs drain to the same tables as the batch jobs, and survive a restart."""
 
+from collections import Counter
+
 import pytest
 
 from payledger.plans import incremental as I
@@ -46,3 +48,39 @@ def test_stream_approval_rate_equals_batch(spark, request, which):
 def test_stream_change_counts_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(SR.run_stream_change_counts_hourly(spark, base), duck(base), SR.STREAM_CHANGE_COUNTS_HOURLY_SQL)
+
+
+def test_stream_in_several_batches_with_a_restart(spark, small, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from payledger.plans.incremental import warehouse_over
+    from payledger.schema import STG_PAYMENT
+    from payledger.sources.tables import Tables
+
+    staged = Tables(spark, small).stg_payment
+    feed = f"{scratch_dir}/feed"
+    parts = [staged.where(F.abs(F.hash("payment_reference")) % 3 == i) for i in range(3)]
+    parts[0].coalesce(1).write.parquet(f"{feed}/a")
+    wh = warehouse_over(spark, small, "multi-batch", tables=("fact_payment",))
+    start_max = wh.read("fact_payment").agg(F.max("payment_id")).first()[0]
+    ck = f"{wh.root}/_ck"
+    # First the stream sees one delivered file, stops, then two more files arrive.
+    SL.stream_payment_changes(wh, f"{feed}/*", ck)
+    first_ids = {r["reference"]: r["payment_id"] for r in wh.read("fact_payment").where("reference IS NOT NULL").collect()}
+    parts[1].coalesce(1).write.parquet(f"{feed}/b")
+    parts[2].coalesce(1).write.parquet(f"{feed}/c")
+    final = SL.stream_payment_changes(wh, f"{feed}/*", ck)
+
+    batch = I.run_incremental_payment_load(spark, small)
+    cols = [c for c in STG_PAYMENT.column_names if c not in ("payment_reference", "last_updated")]
+    def content(df):
+        return Counter(rows_of_spark(df.select("reference", *[c for c in cols if c in df.columns])))
+
+    assert content(final) == content(batch)
+    all_ids = [r["payment_id"] for r in final.collect()]
+    assert len(set(all_ids)) == len(all_ids)
+    ids = {r["reference"]: r["payment_id"] for r in final.where("reference IS NOT NULL").collect()}
+    new = [i for ref, i in ids.items() if ref not in first_ids or first_ids[ref] > start_max]
+    assert all(i > start_max for i in new)
+    assert all(ids[ref] == i for ref, i in first_ids.items() if ref is not None)
+    assert len(first_ids) < len(ids), "the restart must have applied the later files"
