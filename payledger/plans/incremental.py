@@ -436,8 +436,14 @@ def run_rejected_fee_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_advance_bookmarks(spark: SparkSession, base: str) -> DataFrame:
+    """New bookmarks from the staged feeds, written as the warehouse's bookmark table.
+
+    This run writes no fact, so nothing has to precede the bookmark write; in
+    the whole load the same write comes last.
+    """
     t = Tables(spark, base)
-    return advance_bookmarks(t.stg_payment, t.stg_fees)
+    wh = Warehouse(spark, new_run_dir(spark, "advance_bookmarks"))
+    return wh.write(advance_bookmarks(t.stg_payment, t.stg_fees), "etl_watermark")
 
 
 # Reference SQL (DuckDB) for the loads at the default bookmark 2026-01-01 00:00:00.
