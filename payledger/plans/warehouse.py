@@ -16,6 +16,7 @@ from payledger.operators.ids import assign_sequential_ids
 from payledger.plans.merchants import derive_settlements
 from payledger.schema import FACTS, MONEY_TOTAL, STG_FEES, STG_PAYMENT, TableSpec
 from payledger.session import new_run_dir
+from payledger.sources.intake import read_delivered
 from payledger.sources.store import Warehouse
 from payledger.sources.tables import Tables
 
@@ -106,8 +107,12 @@ def stage_changes(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]
 
 
 def stage_file(wh: Warehouse, path: str, spec: TableSpec) -> DataFrame:
-    """Read a delivered file with the declared schema, quarantine bad rows, replace staging in one switch."""
-    delivered = wh.spark.read.schema(spec.schema).parquet(path)
+    """Read a delivered file with the declared schema, quarantine bad rows, replace staging in one switch.
+
+    Columns the file omits take their declared default; explicit nulls stay
+    and are quarantined as breaking the required-value rule.
+    """
+    delivered = read_delivered(wh.spark, path, spec)
     accepted, rejected = stage_changes(delivered, spec)
     wh.write(rejected, f"quarantine_{spec.name}", spec=None)
     return wh.write(accepted, spec.name)
