@@ -39,12 +39,14 @@ from payledger.operators.merge import (
     restrict,
 )
 from payledger.functions.exprs import month_of
-from payledger.schema import FEES_BOOKMARK, PAYMENT_BOOKMARK, PAYMENT_PAYLOAD, STG_FEES
+from payledger.schema import FEES_BOOKMARK, PAYMENT_BOOKMARK, PAYMENT_PAYLOAD
 from payledger.session import ensure_checkpoint_dir, new_run_dir
 from payledger.sources.store import Warehouse
 from payledger.sources.tables import Tables, table_path
 
 DEFAULT_MARK = dt.datetime(2026, 1, 1)
+# Columns of a rejected fee change: its staged key and values, then the reason.
+REJECT_COLUMNS = ["payment_reference", "fee_type", "date_id", "fee_amount", "last_updated", "is_deleted", "reject_reason"]
 
 
 def fresh_payment_changes(staging: DataFrame, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
@@ -121,7 +123,7 @@ def incremental_payment_load(payments: DataFrame, staging: DataFrame, mark: dt.d
 def rejected_fee_changes(fee_staging: DataFrame, payments: DataFrame, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
     """Fresh fee changes with no live payment: 'orphan' (unknown reference) or 'dead_parent'."""
     _, rejected = resolve_fee_changes(fresh(fee_staging, mark), payments)
-    return rejected.select(*STG_FEES.column_names, "reject_reason")
+    return rejected.select(*REJECT_COLUMNS)
 
 
 def fee_merge_outcomes(fee_staging: DataFrame, payments: DataFrame, fees: DataFrame, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
@@ -174,14 +176,16 @@ def advance_bookmarks(
 ) -> DataFrame:
     """New bookmark per process: newest fresh change time, else the stored value (never backwards).
 
-    ``marks`` maps process name to its stored bookmark (None for a null one);
-    a process absent from ``marks`` defaults to 2026-01-01 00:00:00.
+    ``marks`` maps process name to its stored bookmark (None for a null
+    one).  Without ``marks`` both start at 2026-01-01 00:00:00; a process
+    missing from ``marks`` has no stored row, which reads as 1900-01-01, and
+    gets its row.
     """
-    marks = marks if marks is not None else {}
+    marks = marks if marks is not None else {PAYMENT_BOOKMARK: DEFAULT_MARK, FEES_BOOKMARK: DEFAULT_MARK}
     spark = payment_staging.sparkSession
     rows = []
     for process, staging in ((PAYMENT_BOOKMARK, payment_staging), (FEES_BOOKMARK, fee_staging)):
-        stored = marks.get(process, DEFAULT_MARK)
+        stored = marks.get(process)
         newest = fresh(staging, stored).agg(F.max("last_updated").alias("m")).first()["m"]
         rows.append((process, newest if newest is not None else stored))
     return spark.createDataFrame(rows, BOOKMARK_SCHEMA)
@@ -284,10 +288,9 @@ def _fee_stats(target: DataFrame, resolved: DataFrame, rejected: DataFrame, chan
 
 def keep_rejects(wh: Warehouse, rejected: DataFrame) -> None:
     """Add rejects to the kept reject table; adding the same rejects twice changes nothing."""
-    cols = [*STG_FEES.column_names, "reject_reason"]
-    rejected = rejected.select(*cols)
+    rejected = rejected.select(*REJECT_COLUMNS)
     if wh.exists("rejected_fee_changes"):
-        rejected = wh.read("rejected_fee_changes").select(*cols).unionByName(rejected)
+        rejected = wh.read("rejected_fee_changes").select(*REJECT_COLUMNS).unionByName(rejected)
     wh.write(rejected.dropDuplicates(["payment_reference", "fee_type", "last_updated", "is_deleted"]), "rejected_fee_changes")
 
 
@@ -535,8 +538,9 @@ FEE_LOAD_AFTER_PAYMENT_LOAD_SQL = _fee_load_sql(_MERGED_PAYMENTS)
 REJECTED_FEE_CHANGES_SQL = f"""
 WITH mp AS ({_MERGED_PAYMENTS}),
 s AS (SELECT * FROM stg_fees WHERE last_updated > {_W})
-SELECT s.*, CASE WHEN NOT EXISTS (SELECT 1 FROM mp WHERE mp.reference = s.payment_reference) THEN 'orphan'
-                 ELSE 'dead_parent' END AS reject_reason
+SELECT s.payment_reference, s.fee_type, s.date_id, s.fee_amount, s.last_updated, s.is_deleted,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM mp WHERE mp.reference = s.payment_reference) THEN 'orphan'
+            ELSE 'dead_parent' END AS reject_reason
 FROM s WHERE NOT EXISTS (SELECT 1 FROM mp WHERE mp.reference = s.payment_reference AND NOT mp.is_deleted)
 """
 
