@@ -17,7 +17,6 @@ from payledger.functions.exprs import (
     cleaned_status_is,
     count_rate,
     day_of,
-    money_sum,
     month_of,
     status_is,
 )
