@@ -27,3 +27,24 @@ def test_settlements_match_sql_and_ids_are_unique(spark, request, which):
     got = W.run_derive_settlements(spark, base)
     assert got.select("settlement_id").distinct().count() == got.count()
     assert_same(got, duck(base), M.DERIVE_SETTLEMENTS_SQL)
+
+
+def test_layout_reads_back_equal_to_its_input(spark, odd, scratch_dir):
+    from collections import Counter
+
+    from payledger.schema import FACTS
+    from payledger.sources.store import Warehouse
+    from payledger.sources.tables import Tables
+    from tests.oracle import rows_of_spark
+
+    t = Tables(spark, odd)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    report = {(r["table_name"], r["month"]): r["row_count"] for r in W.layout_facts(wh, {s.name: t[s.name] for s in FACTS}).collect()}
+    for spec in FACTS:
+        original = t[spec.name]
+        assert Counter(rows_of_spark(wh.read(spec.name))) == Counter(rows_of_spark(original)), spec.name
+        assert sum(n for (name, _), n in report.items() if name == spec.name) == original.count()
+        # Every month folder holds only its own month.
+        for month, path in wh.current(spec.name)["parts"].items():
+            days = spark.read.parquet(path).select(spec.month_from).distinct().collect()
+            assert all(d[0] // 100 == month for d in days)
