@@ -61,6 +61,8 @@ def stream_approval_rate_by_day(wh: Warehouse, folder: str, checkpoint: str, fil
 def stream_change_counts_hourly(wh: Warehouse, folder: str, checkpoint: str, file_glob: str | None = None) -> DataFrame:
     """Live changes, tombstones, live amount and distinct merchants per clock hour of change time.
 
+    ``amount`` is null for an hour with tombstones only.
+
     Distinct counts are not supported on streams, so the stream keeps one
     state row per (hour, merchant); the hour's distinct merchants are the
     number of its state rows.
@@ -79,7 +81,7 @@ def stream_change_counts_hourly(wh: Warehouse, folder: str, checkpoint: str, fil
         .agg(
             F.sum("live").cast("bigint").alias("live"),
             F.sum("tombstones").cast("bigint").alias("tombstones"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TOTAL).alias("amount"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
             F.count_distinct("merchant_id").alias("merchants"),
         )
     )
@@ -98,7 +100,7 @@ def run_stream_change_counts_hourly(spark: SparkSession, base: str) -> DataFrame
 STREAM_CHANGE_COUNTS_HOURLY_SQL = """
 SELECT date_trunc('hour', last_updated) AS window_start,
        COUNT(*) FILTER (WHERE NOT is_deleted)::BIGINT AS live, COUNT(*) FILTER (WHERE is_deleted)::BIGINT AS tombstones,
-       CAST(COALESCE(SUM(amount) FILTER (WHERE NOT is_deleted), 0) AS DECIMAL(38,2)) AS amount,
+       CAST(SUM(amount) FILTER (WHERE NOT is_deleted) AS DECIMAL(38,2)) AS amount,
        COUNT(DISTINCT merchant_id)::BIGINT AS merchants
 FROM stg_payment GROUP BY 1
 """
