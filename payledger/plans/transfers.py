@@ -112,6 +112,30 @@ def round_trip_transfers(transfers: DataFrame, within_days: int = 3) -> DataFram
     )
 
 
+def transfer_velocity_by_wallet(transfers: DataFrame, limit: int = 10, excluded=(1,)) -> DataFrame:
+    """Sending wallets with more than ``limit`` transfers in one day, any status, for mule and bust-out checks.
+
+    The treasury (``excluded``, wallet 1 by default) sends every deposit and is
+    left out.  Per wallet and day: transfers sent, how many failed, distinct
+    receivers and the total amount sent.
+    """
+    sent = transfers.where(~F.col("from_wallet_id").isin(*excluded)) if excluded else transfers
+    return (
+        sent.groupBy("from_wallet_id", "date_id")
+        .agg(
+            F.count(F.lit(1)).alias("transfers"),
+            F.count_if(status_is("failed")).alias("failed"),
+            F.count_distinct("to_wallet_id").alias("receivers"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"),
+        )
+        .where(F.col("transfers") > limit)
+    )
+
+
+def run_transfer_velocity_by_wallet(spark: SparkSession, base: str) -> DataFrame:
+    return transfer_velocity_by_wallet(Tables(spark, base).fact_transfer)
+
+
 def run_transfer_flows_by_day_type(spark: SparkSession, base: str) -> DataFrame:
     return transfer_flows_by_day_type(Tables(spark, base).fact_transfer)
 
@@ -174,3 +198,10 @@ SELECT o.transfer_id AS out_transfer_id, b.transfer_id AS back_transfer_id, o.fr
 FROM t o JOIN t b ON b.from_wallet_id = o.to_wallet_id AND b.to_wallet_id = o.from_wallet_id
 WHERE o.transfer_id <> b.transfer_id AND date_diff('day', o.d, b.d) BETWEEN 0 AND 3
 """
+
+TRANSFER_VELOCITY_BY_WALLET_SQL = """
+SELECT from_wallet_id, date_id, COUNT(*)::BIGINT AS transfers, COUNT(*) FILTER (WHERE status = 'failed')::BIGINT AS failed,
+       COUNT(DISTINCT to_wallet_id)::BIGINT AS receivers, CAST(SUM(amount) AS DECIMAL(38,2)) AS total_amount
+FROM fact_transfer WHERE from_wallet_id <> 1
+GROUP BY 1, 2 HAVING COUNT(*) > 10
+"""

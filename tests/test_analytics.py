@@ -34,6 +34,7 @@ CASES = [
     (T.run_wallet_net_transfer_flow, T.WALLET_NET_TRANSFER_FLOW_SQL),
     (T.run_failed_transfer_rate_by_wallet, T.FAILED_TRANSFER_RATE_BY_WALLET_SQL),
     (T.run_round_trip_transfers, T.ROUND_TRIP_TRANSFERS_SQL),
+    (T.run_transfer_velocity_by_wallet, T.TRANSFER_VELOCITY_BY_WALLET_SQL),
 ]
 
 
