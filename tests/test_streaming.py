@@ -84,3 +84,12 @@ def test_stream_in_several_batches_with_a_restart(spark, small, scratch_dir):
     assert all(i > start_max for i in new)
     assert all(ids[ref] == i for ref, i in first_ids.items() if ref is not None)
     assert len(first_ids) < len(ids), "the restart must have applied the later files"
+
+
+def test_stream_keeps_the_same_rejects_as_the_batch_job(spark, small):
+    from payledger.plans.incremental import warehouse_over
+
+    wh = warehouse_over(spark, small, "stream-rejects")
+    SL.stream_payment_changes(wh, small, f"{wh.root}/_p", "stg_payment.parquet")
+    SL.stream_fee_changes(wh, small, f"{wh.root}/_f", "stg_fees.parquet")
+    assert_same(wh.read("rejected_fee_changes"), duck(small), I.REJECTED_FEE_CHANGES_SQL)
