@@ -294,19 +294,23 @@ def keep_rejects(wh: Warehouse, rejected: DataFrame) -> None:
     wh.write(rejected.dropDuplicates(["payment_reference", "fee_type", "last_updated", "is_deleted"]), "rejected_fee_changes")
 
 
-def incremental_load(wh: Warehouse, payment_staging: DataFrame, fee_staging: DataFrame) -> DataFrame:
+def incremental_load(
+    wh: Warehouse, payment_staging: DataFrame, fee_staging: DataFrame, first_mark: dt.datetime | None = DEFAULT_MARK
+) -> DataFrame:
     """Run the whole load against warehouse ``wh`` and report what happened per process.
 
     Order: check staged keys are unique; snapshot the fresh changes; merge and
     write payments; resolve fees against the written payments, merge and
     write fees and keep the rejects; only then write both bookmarks.  With no
-    fresh changes nothing is written.
+    fresh changes nothing is written.  ``first_mark`` is the bookmark a
+    warehouse without a bookmark table starts from (None loads everything
+    staged); later runs use the stored bookmarks.
     """
     spark = wh.spark
     ensure_checkpoint_dir(spark)
     require_unique(payment_staging, ["payment_reference"], "stg_payment")
     require_unique(fee_staging, ["payment_reference", "fee_type"], "stg_fees")
-    init_bookmarks(wh)
+    init_bookmarks(wh, first_mark)
     marks = read_bookmarks(wh)
     wp, wf = marks.get(PAYMENT_BOOKMARK), marks.get(FEES_BOOKMARK)
 
