@@ -1,6 +1,6 @@
 """Exact similarity join of documents on word n-grams, down to connected components.
 
-A document is the set of its distinct shingles, ordered by hash.  Two sets that are
+A document is the set of its distinct shingles, ordered by hash with the frequent ones last.  Two sets that are
 similar enough agree on two neighbouring shingles near the front of that order, so an
 index on the neighbour pairs of that front part finds every link, while documents that
 merely share a passage hardly ever meet in it.  Sets that meet are gathered into groups
@@ -32,13 +32,23 @@ from payledger.operators.graph import connected_components
 BLOCK_BYTES = 32 << 20
 #: Set digests a task remembers, to index a repeated set once.
 REMEMBERED = 1_000_000
+#: A shingle in more than one of so many documents is frequent; there can be so many times a mean set's size of them.
+FREQUENT = 2000
+#: Shingles counted together in a task.
+COUNTED = 4_000_000
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text: ``words`` words each, or all of a shorter text."""
+def shingle_sets(texts: pa.Array, words: int, frequent: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text: ``words`` words each, or all of a shorter text.
+
+    Hashes listed in ``frequent`` (sorted) get the highest bit, which puts them last.
+    """
     distinct, codes, firsts = split_words(pc.ascii_lower(texts))
     hashes = word_hashes(distinct)[codes] if len(codes) else np.empty(0, np.uint64)
-    shingles = window_hashes(hashes, words)[0]
+    shingles = window_hashes(hashes, words)[0] >> np.uint64(1)
+    if frequent is not None and len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+        shingles |= (frequent[at] == shingles).astype(np.uint64) << np.uint64(63)
     for start, end in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
         if end - start >= words:
             yield np.unique(shingles[start : end - words + 1])
@@ -99,7 +109,37 @@ class SetLinks:
             self.marked[self.sets[i]] = False
 
 
-def signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of the shingles in more than one of ``FREQUENT`` documents.
+
+    Such a shingle is as frequent in some part of the documents, so each task reports those
+    of its own parts, and only these are added up.  They serve to order shingles; the links
+    found are the same for any order.
+    """
+
+    def frequent_in(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts > max(3, len(sets) // FREQUENT)
+        return pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
+        for batch in slices(batches):
+            for shingles in shingle_sets(batch.column("text"), words):
+                sets.append(shingles)
+                size += len(shingles)
+            if size > COUNTED:
+                yield frequent_in(sets)
+                sets, size = [], 0
+        if sets:
+            yield frequent_in(sets)
+
+    counts = documents.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = counts.where(F.col("n") > documents.count() / FREQUENT).select("shingle").toArrow()
+    return np.sort(often.column("shingle").to_numpy().view(np.uint64))
+
+
+def signatures(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per document its set's size and digest, and the index keys of a set new to the task.
 
     If two sets differ in D shingles, at most D of the gaps between neighbouring common
@@ -111,7 +151,7 @@ def signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
         seen: set[int] = set()
         for batch in slices(batches):
             sizes, digests, keys = [], [], []
-            for shingles in shingle_sets(batch.column("text"), words):
+            for shingles in shingle_sets(batch.column("text"), words, frequent):
                 n, digest = len(shingles), set_digest(shingles)
                 front = shingles[: 2 * (100 - percent) * n // 100 + 2]
                 # A smaller set is linked with equal ones only.
@@ -166,7 +206,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     have no shingles and are linked with nothing.  Sets are told apart by 64-bit hashes.
     Rows with a null id are linked only through equal sets of rows that have one.
     """
-    found = written(signatures(documents, words, percent), "jaccard")
+    frequent = frequent_shingles(documents, words)
+    found = written(signatures(documents, words, percent, frequent), "jaccard")
     keyed = found.select(F.explode("keys").alias("key"), "digest")
     met = keyed.repartition("key").sortWithinPartitions("key", "digest").mapInArrow(meetings, "src long, dst long")
     groups = connected_components(met.distinct())
@@ -178,7 +219,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = list(shingle_sets(batch.column("text"), words))
+            sets = list(shingle_sets(batch.column("text"), words, frequent))
             own = pa.array([set_digest(s) for s in sets], pa.int64())  # another text may have the same id
             columns = [*(batch.column(c) for c in ("digest", "of", "blocks")), pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.record_batch(columns, ["digest", "of", "blocks", "shingles"]).filter(pc.equal(own, batch.column("digest")))
