@@ -173,6 +173,16 @@ def score(documents: DataFrame, model: LineModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def good_documents(documents: DataFrame, model: LineModel, least: float = GOOD) -> DataFrame:
+    """The rows, with all their columns, whose text scores at least ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.quality(batch.column("text")) >= least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out() -> Column:
     """A quarter of all ids, never learnt from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
