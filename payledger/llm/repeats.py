@@ -11,8 +11,8 @@ runs of windows with one anchor.
 * Only where a core repeats but segments differ, at the ends of a repeat, are single
   windows compared.
 
-Counts and first places are aggregated before anything is joined, so a passage that
-occurs in a third of all texts is no hot group.
+Each task first sums up what repeats among its own texts and passes on one row for it,
+so that a passage found in a third of all texts stays a small group.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.llm.hashing import mixed_pair, window_hashes
@@ -87,6 +87,25 @@ class Windows:
         return text, starts, whole[starts + firsts[text]].view(np.int64)
 
 
+def summed(keys: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum up equal keys: for the first place of each the number of its places, and which rows come later.
+
+    Rows at the same place as the first one (of repeated ids) count for themselves.
+    """
+    order = np.lexsort((start, text, keys))
+    keys, text, start = keys[order], text[order], start[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    firsts = np.flatnonzero(new)
+    leader = firsts[np.cumsum(new) - 1]
+    later = (text != text[leader]) | (start != start[leader])
+    counts = np.where(later, 0, 1)
+    counts[firsts] += np.add.reduceat(later.astype(np.int64), firsts) if len(firsts) else 0
+    out = np.empty(len(keys), np.int32), np.empty(len(keys), bool)
+    out[0][order], out[1][order] = counts, later
+    return out
+
+
 def repeated(documents: DataFrame, windows: Windows, earlier: bool) -> DataFrame:
     """``doc_key`` and ``spans`` of the texts with repeated windows.
 
@@ -94,53 +113,58 @@ def repeated(documents: DataFrame, windows: Windows, earlier: bool) -> DataFrame
     A span is the first and last start of neighbouring repeated windows.  With ``earlier``, only
     those count that also start at a smaller (doc_id, start); a null id is smallest.
     """
-    order = "doc_id long, " if earlier else ""
+    ids = ["doc_id", "doc_key"] if earlier else ["doc_key"]
+    id_types = ", ".join(f"{name} long" for name in ids)
+
+    def rows(batch: pa.RecordBatch, text: np.ndarray, keys: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
+        """One row for each place, those that come later under keys of their own."""
+        rank = pc.rank(pc.fill_null(batch.column(ids[0]), -(1 << 63)), tiebreaker="dense").to_numpy().astype(np.int64)
+        start = next(iter(places.values()))
+        n, later = summed(list(keys.values())[-1], rank[text], start)
+        own = mixed_pair(list(keys.values())[-1].view(np.uint64), np.arange(len(text), dtype=np.uint64)).view(np.int64)
+        columns = {name: batch.column(name).take(pa.array(text)) for name in ids}
+        columns |= {name: pa.array(x.astype(np.int32)) for name, x in places.items()}
+        columns |= {name: pa.array(np.where(later, own, x)) for name, x in keys.items()}
+        return pa.record_batch(columns | {"n": pa.array(n), "later": pa.array(later)})
 
     def place(start: str) -> Column:
-        return F.struct("doc_id", start) if earlier else F.struct("doc_key", start)
+        return F.struct(ids[0], start)
+
+    def over(value: Column, key: str) -> Column:
+        return value.over(Window.partitionBy(key))
+
+    def repeats(start: str) -> Column:
+        return F.col("later") | (place(start) > F.col("first_place") if earlier else F.col("n_places") > 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=PART_BYTES):
-            text, *columns = windows.segments(batch.column("text"))
-            of = pa.array(text)
-            ids = [batch.column(c).take(of) for c in (["doc_id"] if earlier else []) + ["doc_key"]]
-            yield pa.record_batch(
-                [*ids, *(pa.array(c.astype(np.int32)) for c in columns[:2]), *map(pa.array, columns[2:])],
-                [*(["doc_id"] if earlier else []), "doc_key", "first", "last", "core", "segment"],
-            )
-
-    found = written(documents.mapInArrow(find, f"{order}doc_key long, first int, last int, core long, segment long"), "repeats")
-    first_place = [F.min(place("first")).alias("place")] if earlier else []
-    cores = found.groupBy("core").agg(
-        F.count("*").alias("n"), (F.min("segment") == F.max("segment")).alias("same"), *(c.alias("core_place") for c in first_place)
-    )
-    again = found.join(cores.where("n > 1"), "core")
-
-    # Cores with one kind of segment are settled; for the others, each kind is looked at once.
-    mixed = written(again.where("not same").drop("n", "same", "core_place"), "repeats")
-    kinds = mixed.groupBy("segment").agg(F.count("*").alias("n"), F.min(place("first")).alias("place"))
-    kinds = mixed.join(kinds, "segment").withColumn("leads", place("first") == F.col("place"))
-    kinds = written(kinds.select(*(["doc_id"] if earlier else []), "doc_key", "first", "last", "n", "leads"), "repeats")
-    settled = again.where(F.col("same") & (place("first") > F.col("core_place")) if earlier else F.col("same"))
-    settled = settled.select("doc_key", "first", "last").unionByName(kinds.where("not leads" if earlier else "n > 1").select("doc_key", "first", "last"))
+            text, first, last, core, segment = windows.segments(batch.column("text"))
+            yield rows(batch, text, {"core": core, "segment": segment}, first=first, last=last)
 
-    open_ranges = kinds.where("leads").groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    segments = documents.mapInArrow(find, f"{id_types}, first int, last int, core long, segment long, n int, later boolean")
+    cores = segments.select(
+        "*", over(F.sum("n"), "core").alias("n_cores"), (over(F.min("segment"), "core") != over(F.max("segment"), "core")).alias("mixed")
+    )
+    again = cores.where("later or n_cores > 1").select(
+        "*", over(F.sum("n"), "segment").alias("n_places"), over(F.min(place("first")), "segment").alias("first_place")
+    )
+    # Where a core has several kinds of segment, each kind is looked at once more, window by window.
+    is_open = F.col("mixed") & ~F.col("later") & (place("first") == F.col("first_place"))
+    again = written(again.select("doc_key", "first", "last", repeats("first").alias("repeats"), is_open.alias("open")), "repeats")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=PART_BYTES):
             lists = batch.column("ranges")
             of_text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            first, last = (c.to_numpy() for c in lists.flatten().flatten())
-            text, starts, hashes = windows.single(batch.column("text"), of_text, first.astype(np.int64), last.astype(np.int64))
-            ids = [batch.column(c).take(pa.array(text)) for c in (["doc_id"] if earlier else []) + ["doc_key"]]
-            yield pa.record_batch([*ids, pa.array(starts.astype(np.int32)), pa.array(hashes)], [*(["doc_id"] if earlier else []), "doc_key", "start", "window"])
-
-    single = documents.join(open_ranges, "doc_key").mapInArrow(compare, f"{order}doc_key long, start int, window long")
-    single = written(single, "repeats")
-    counts = single.groupBy("window").agg(F.count("*").alias("n"), F.min(place("start")).alias("place")).where("n > 1")
-    ends = single.join(counts, "window")
-    ends = ends.where(place("start") > F.col("place")) if earlier else ends
-    spans = settled.unionByName(ends.select("doc_key", F.col("start").alias("first"), F.col("start").alias("last")))
+            first, last = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
+            text, start, hashes = windows.single(batch.column("text"), of_text, first, last)
+            yield rows(batch, text, {"window": hashes}, start=start)
+
+    ranges_ = again.where("open").groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    single = documents.join(ranges_, "doc_key").mapInArrow(compare, f"{id_types}, start int, window long, n int, later boolean")
+    single = single.select("*", over(F.sum("n"), "window").alias("n_places"), over(F.min(place("start")), "window").alias("first_place"))
+    ends = written(single.where(repeats("start")).select("doc_key", F.col("start").alias("first"), F.col("start").alias("last")), "repeats")
+    spans = again.where("repeats").select("doc_key", "first", "last").unionByName(ends)
     return spans.groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

@@ -30,7 +30,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def without_repeated_bytes(documents: DataFrame, length: int = 200, core: int = 64) -> DataFrame:
+def without_repeated_bytes(documents: DataFrame, length: int = 200, core: int = 96) -> DataFrame:
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and the ``kept`` bytes.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else, in
