@@ -224,7 +224,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
             columns = [*(batch.column(c) for c in ("digest", "of", "blocks")), pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.record_batch(columns, ["digest", "of", "blocks", "shingles"]).filter(pc.equal(own, batch.column("digest")))
 
-    texts = documents.select("doc_id", "text").join(members.select("doc_id", "digest", "of", "blocks"), "doc_id")
+    # Merged at every size: members grow with the documents, so they are never broadcast.
+    texts = documents.select("doc_id", "text").join(members.select("doc_id", "digest", "of", "blocks").hint("merge"), "doc_id")
     own = F.pmod("digest", "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = texts.mapInArrow(run, "digest long, of long, blocks int, shingles binary").select("digest", "of", "shingles", own.alias("own"), other)
