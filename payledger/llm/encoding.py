@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -80,22 +81,46 @@ class TextEncoder:
         return np.fromiter((self.stems[x] for x in names), np.int64, len(names))[coded.indices.to_numpy()]
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word is one run of letters that lower-casing and composing leave as it is."""
+    return word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word)) and word == word.lower()
+
+
 def library_encoder(definition: str) -> WordEncoder:
-    """Words encoded by the tokenizers library from a definition's text."""
-    from tokenizers import Tokenizer
+    """Words encoded by the tokenizers library from a definition's text.
+
+    Plain words, nearly all there are, skip normalising and splitting; each ends
+    in the one token that carries the mark of a word's end.
+    """
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer, plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    plain.normalizer = normalizers.Sequence([])
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for each in (tokenizer, plain):
+        each.no_truncation()
+        each.no_padding()
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode_plain(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [words[i : i + 2000] for i in range(0, len(words), 2000)]
+        done = plain.encode_batch_fast(parts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in done])
+        return ids, np.diff(np.flatnonzero(ends[ids]), prepend=-1)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for start in range(0, len(words), 2000):
-            part = words[start : start + 2000]
-            done = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(done.ids, np.uint32))
-            counts.append(np.bincount(np.array(done.word_ids, np.int64), minlength=len(part)))
-        return np.concatenate(ids), np.concatenate(counts)
+        simple = np.fromiter(map(is_plain, words), bool, len(words))
+        if simple.all():
+            return encode_plain(words)
+        ids = Ragged()
+        if simple.any():
+            ids.append(*encode_plain([w for w, s in zip(words, simple) if s]))
+        others = [w for w, s in zip(words, simple) if not s]
+        done = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(done.ids, np.uint32), np.bincount(np.array(done.word_ids, np.int64), minlength=len(others)))
+        flat, starts = ids.take(np.argsort(np.argsort(~simple, kind="stable")))
+        return flat, np.diff(starts)
 
     return encode
