@@ -10,6 +10,8 @@ keeps plans from growing with the number of rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id reachable, ignoring direction.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .select(F.col("a").alias("node"), F.least("a", "m").alias("label"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         nbr = (
             und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
             .groupBy("a")
@@ -57,13 +59,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         changed = jumped.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
-def shortest_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, source: int) -> DataFrame:
     """(node, hops): least number of directed edges from ``source``; the source has 0.
 
     Breadth-first search by rounds: the frontier's out-neighbours not yet
@@ -74,7 +73,7 @@ def shortest_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
     arcs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     visited = spark.createDataFrame([(int(source), 0)], "node bigint, hops int")
     frontier = visited
-    for k in range(1, max_rounds + 1):
+    for k in itertools.count(1):
         nxt = (
             arcs.join(frontier.select(F.col("node").alias("src")), "src")
             .select(F.col("dst").alias("node"))
@@ -87,7 +86,6 @@ def shortest_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
             return visited
         visited = visited.unionByName(nxt).checkpoint(eager=True)
         frontier = nxt
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def pagerank(weighted: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000, chain: int = 6) -> DataFrame:
@@ -137,5 +135,5 @@ def pagerank(weighted: DataFrame, damping: float = 0.85, tol: float = 1e-10, max
         )
         x, total = nxt, new_total
         if delta is not None and delta < tol:
-            break
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+            return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"ranks did not converge in {done} rounds")

@@ -21,7 +21,7 @@ def customer_spend_by_kyc(payments: DataFrame, customers: DataFrame, currencies:
     )
     joined = per_customer.join(
         customers.select("customer_id", "kyc_level", "kyc_status"), "customer_id"
-    ).join(F.broadcast(currencies.select("currency_id", "currency_code")), "currency_id", "left")
+    ).join(currencies.select("currency_id", "currency_code"), "currency_id", "left")
     return joined.groupBy("kyc_level", "kyc_status", "currency_code").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("payments").cast("bigint").alias("payments"),

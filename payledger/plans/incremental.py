@@ -41,7 +41,7 @@ from payledger.operators.merge import (
 from payledger.functions.exprs import month_of
 from payledger.schema import FEES_BOOKMARK, PAYMENT_BOOKMARK, PAYMENT_PAYLOAD
 from payledger.session import ensure_checkpoint_dir, new_run_dir
-from payledger.sources.store import Warehouse
+from payledger.sources.store import NO_MONTH, Warehouse
 from payledger.sources.tables import Tables, table_path
 
 DEFAULT_MARK = dt.datetime(2026, 1, 1)
@@ -201,7 +201,7 @@ def touched_months(target: DataFrame, keyed_changes: DataFrame, keys: list[str])
     """
     hit = restrict(target.select(*keys, "date_id"), keyed_changes, keys)
     months = hit.select(month_of("date_id").alias("m")).unionByName(keyed_changes.select(month_of("date_id").alias("m")))
-    return sorted(int(r["m"]) for r in months.distinct().collect() if r["m"] is not None)
+    return sorted(NO_MONTH if r["m"] is None else int(r["m"]) for r in months.distinct().collect())
 
 
 def write_merged_payments(wh: Warehouse, changes: DataFrame) -> DataFrame:
@@ -372,8 +372,8 @@ def run_incremental_payment_load(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     wh = warehouse_over(spark, base, "incremental_payment_load", tables=("fact_payment",))
     ensure_checkpoint_dir(spark)
+    require_unique(t.stg_payment, ["payment_reference"], "stg_payment")
     changes = fresh(t.stg_payment, DEFAULT_MARK).checkpoint(eager=True)
-    require_unique(changes, ["payment_reference"], "stg_payment")
     merged = write_merged_payments(wh, changes)
     newest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
     wh.write(spark.createDataFrame([(PAYMENT_BOOKMARK, newest)], BOOKMARK_SCHEMA), "etl_watermark")
@@ -385,8 +385,8 @@ def run_incremental_fee_load(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     wh = warehouse_over(spark, base, "incremental_fee_load", tables=("fact_fees",))
     ensure_checkpoint_dir(spark)
+    require_unique(t.stg_fees, ["payment_reference", "fee_type"], "stg_fees")
     changes = fresh(t.stg_fees, DEFAULT_MARK).checkpoint(eager=True)
-    require_unique(changes, ["payment_reference", "fee_type"], "stg_fees")
     resolved, rejected = resolve_fee_changes(changes, t.fact_payment)
     merged = write_merged_fees(wh, resolved.checkpoint(eager=True))
     keep_rejects(wh, rejected)
@@ -399,8 +399,8 @@ def _merged_payments(t: Tables, label: str) -> DataFrame:
     """The payment fact after the payment load, written once so later steps read it instead of recomputing it."""
     wh = warehouse_over(t.spark, t.base, label, tables=("fact_payment",))
     ensure_checkpoint_dir(t.spark)
+    require_unique(t.stg_payment, ["payment_reference"], "stg_payment")
     changes = fresh(t.stg_payment, DEFAULT_MARK).checkpoint(eager=True)
-    require_unique(changes, ["payment_reference"], "stg_payment")
     return write_merged_payments(wh, changes)
 
 

@@ -122,7 +122,7 @@ def decline_reasons_by_merchant(payments: DataFrame) -> DataFrame:
 
 
 def merchant_revenue_by_month_currency(payments: DataFrame, fees: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Sales, refunds, fees and net per merchant, month and currency code; currencies never mix."""
+    """Approved sales and refunds, fees and net per merchant, month and currency code; currencies never mix."""
     approved = status_is(APPROVED)
     per_key = (
         payments.where(~F.col("is_deleted"))
@@ -131,12 +131,11 @@ def merchant_revenue_by_month_currency(payments: DataFrame, fees: DataFrame, cur
         .groupBy("merchant_id", month_of("date_id").alias("month"), "currency_id")
         .agg(
             F.sum(F.when(approved & ~F.col("is_refund"), F.col("amount"))).alias("sales"),
-            F.sum(F.when(F.col("is_refund"), F.col("amount"))).alias("refunds"),
+            F.sum(F.when(approved & F.col("is_refund"), F.col("amount"))).alias("refunds"),
             F.sum("fee_sum").alias("fees"),
         )
     )
-    # The currency dimension is fixed and tiny (one row per ISO code).
-    coded = per_key.join(F.broadcast(currencies.select("currency_id", "currency_code")), "currency_id", "left")
+    coded = per_key.join(currencies.select("currency_id", "currency_code"), "currency_id", "left")
     out = coded.groupBy("merchant_id", "month", "currency_code").agg(
         money_sum("sales").alias("sales"), money_sum("refunds").alias("refunds"), money_sum("fees").alias("fees")
     )
@@ -331,7 +330,7 @@ MERCHANT_RISK_SCORECARD_SQL = """
 WITH pm AS (
   SELECT p.merchant_id, COUNT(DISTINCT p.payment_id) AS payments,
          COUNT(DISTINCT p.payment_id) FILTER (WHERE p.status = 'approved') AS approved,
-         COUNT(DISTINCT p.payment_id) FILTER (WHERE p.is_refund) AS refunds,
+         COUNT(DISTINCT p.payment_id) FILTER (WHERE p.status = 'approved' AND p.is_refund) AS refunds,
          COUNT(DISTINCT d.dispute_id) AS disputes
   FROM fact_payment p LEFT JOIN fact_dispute d ON d.payment_id = p.payment_id
   GROUP BY p.merchant_id)
@@ -362,10 +361,10 @@ MERCHANT_REVENUE_BY_MONTH_CURRENCY_SQL = """
 WITH f AS (SELECT payment_id, SUM(fee_amount) AS fees FROM fact_fees GROUP BY payment_id)
 SELECT p.merchant_id, (p.date_id // 100)::INT AS month, c.currency_code,
        CAST(COALESCE(SUM(p.amount) FILTER (WHERE p.status = 'approved' AND NOT p.is_refund), 0) AS DECIMAL(38,2)) AS sales,
-       CAST(COALESCE(SUM(p.amount) FILTER (WHERE p.is_refund), 0) AS DECIMAL(38,2)) AS refunds,
+       CAST(COALESCE(SUM(p.amount) FILTER (WHERE p.status = 'approved' AND p.is_refund), 0) AS DECIMAL(38,2)) AS refunds,
        CAST(COALESCE(SUM(f.fees), 0) AS DECIMAL(38,2)) AS fees,
        CAST(COALESCE(SUM(p.amount) FILTER (WHERE p.status = 'approved' AND NOT p.is_refund), 0)
-            - COALESCE(SUM(p.amount) FILTER (WHERE p.is_refund), 0) - COALESCE(SUM(f.fees), 0) AS DECIMAL(38,2)) AS net
+            - COALESCE(SUM(p.amount) FILTER (WHERE p.status = 'approved' AND p.is_refund), 0) - COALESCE(SUM(f.fees), 0) AS DECIMAL(38,2)) AS net
 FROM fact_payment p LEFT JOIN f USING (payment_id) LEFT JOIN dim_currency c ON c.currency_id = p.currency_id
 WHERE NOT p.is_deleted
 GROUP BY 1, 2, 3

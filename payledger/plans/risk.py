@@ -160,9 +160,8 @@ def duplicate_payment_suspects(payments: DataFrame) -> DataFrame:
 
 
 def _country_of_customer(customers: DataFrame, countries: DataFrame) -> DataFrame:
-    # dim_country is fixed and tiny (one row per two-letter code): broadcast it.
     return customers.select("customer_id", "country_id").join(
-        F.broadcast(countries.select("country_id", "country_code")), "country_id"
+        countries.select("country_id", "country_code"), "country_id"
     )
 
 

@@ -46,6 +46,14 @@ MANIFEST_SCHEMA = T.StructType(
 BLOOM_COLUMNS = {"fact_payment": ("customer_id", "reference"), "fact_transfer": ("to_wallet_id",)}
 
 
+#: Month folder of the rows whose day key is null.
+NO_MONTH = 0
+
+
+def _folders(months) -> set[int] | None:
+    return None if months is None else {NO_MONTH if m is None else int(m) for m in months}
+
+
 class Warehouse:
     """Versioned tables below ``root``; one writer per warehouse at a time.
 
@@ -93,9 +101,9 @@ class Warehouse:
         spec = TABLES.get(name)
         if spec is None:
             return self.spark.read.parquet(row["path"])
-        parts = row.get("parts")
+        parts, months = row.get("parts"), _folders(months)
         if parts is not None:
-            wanted = sorted(m for m in parts if months is None or m in set(months))
+            wanted = sorted(m for m in parts if months is None or m in months)
             paths = [parts[m] for m in wanted]
             if not paths:
                 df = self.spark.createDataFrame([], spec.schema)
@@ -104,7 +112,7 @@ class Warehouse:
         else:
             df = self.spark.read.schema(spec.schema).parquet(row["path"])
             if months is not None and spec.month_from:
-                df = df.where(month_of(spec.month_from).isin(list(months)))
+                df = df.where(F.coalesce(month_of(spec.month_from), F.lit(NO_MONTH)).isin(list(months)))
         if spec.month_from:
             df = df.withColumn("month", month_of(spec.month_from))
         cols = spec.column_names + (["month"] if with_month and spec.month_from else [])
@@ -139,15 +147,17 @@ class Warehouse:
         writer_df = df
         writer = None
         by_month = bool(spec is not None and spec.month_from)
+        months = _folders(months)
         if months is not None and not (by_month and current is not None and current.get("parts") is not None):
             months = None  # no month map yet: the first laid-out version is written whole
         if spec is not None:
             writer_df = df.select(*spec.column_names)
             if spec.month_from:
-                keys = ["month", *spec.sort_by]
-                writer_df = writer_df.withColumn("month", month_of(spec.month_from))
+                # The primary key lets a range end inside one wallet or customer with very many rows.
+                keys = list(dict.fromkeys(["month", *spec.sort_by, *spec.primary_key]))
+                writer_df = writer_df.withColumn("month", F.coalesce(month_of(spec.month_from), F.lit(NO_MONTH)))
                 if months is not None:
-                    writer_df = writer_df.where(F.col("month").isin([int(m) for m in months]))
+                    writer_df = writer_df.where(F.col("month").isin(list(months)))
                 n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 writer_df = writer_df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 writer = writer_df.write.partitionBy("month")
@@ -163,7 +173,7 @@ class Warehouse:
                 written = [r[0] for r in self.spark.read.parquet(path).select("month").distinct().collect()]
             except AnalysisException:
                 written = []  # nothing was written: the version holds no month folder of its own
-            parts = {} if months is None else {m: p for m, p in current["parts"].items() if m not in set(months)}
-            parts.update({int(m): f"{path}/month={m}" for m in written if m is not None})
+            parts = {} if months is None else {m: p for m, p in current["parts"].items() if m not in months}
+            parts.update({int(m): f"{path}/month={m}" for m in written})
         self._commit(name, version, path, None, by_month, parts)
         return self.read(name)

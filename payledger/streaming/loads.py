@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.operators.merge import fresh, require_unique, resolve_fee_changes
@@ -38,12 +38,18 @@ from payledger.sources.store import Warehouse
 
 def change_stream(wh: Warehouse, folder: str, spec: TableSpec, file_glob: str | None = None) -> DataFrame:
     """A file stream of change rows with the declared schema (files matching ``file_glob`` in ``folder``)."""
-    reader = wh.spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", 1)
+    reader = wh.spark.readStream.schema(spec.schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
+def newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest change of each key in a batch of several files; two at the same latest time both stay, and fail the load."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("last_updated")))
+    return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def _advance(wh: Warehouse, process: str, batch: DataFrame) -> None:
     marks = read_bookmarks(wh)
     newest = batch.agg(F.max("last_updated")).first()[0]
@@ -71,7 +77,7 @@ def stream_payment_changes(
     init_bookmarks(wh, start_mark)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        changes = fresh(batch, start_mark).checkpoint(eager=True)
+        changes = newest(fresh(batch, start_mark), ["payment_reference"]).checkpoint(eager=True)
         if changes.isEmpty():
             return
         require_unique(changes, ["payment_reference"], "stg_payment")
@@ -90,7 +96,7 @@ def stream_fee_changes(
     init_bookmarks(wh, start_mark)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        changes = fresh(batch, start_mark).checkpoint(eager=True)
+        changes = newest(fresh(batch, start_mark), ["payment_reference", "fee_type"]).checkpoint(eager=True)
         if changes.isEmpty():
             return
         require_unique(changes, ["payment_reference", "fee_type"], "stg_fees")

@@ -20,7 +20,7 @@ from payledger.sources.store import Warehouse
 
 
 def _stream(spark: SparkSession, folder: str, spec: TableSpec, file_glob: str | None) -> DataFrame:
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(spec.schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

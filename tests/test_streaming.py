@@ -41,7 +41,7 @@ def test_stream_restart_applies_nothing_twice(spark, small, scratch_dir):
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_stream_approval_rate_equals_batch(spark, request, which):
     base = request.getfixturevalue(which)
-    assert_same(SR.run_stream_approval_rate_by_day(spark, base), duck(base), R.APPROVAL_RATE_BY_DAY_SQL, ordered_by=["full_date"])
+    assert SR.run_stream_approval_rate_by_day(spark, base).collect() == R.run_approval_rate_by_day(spark, base).collect()
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
