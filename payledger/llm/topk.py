@@ -33,21 +33,25 @@ class SortedLists:
     def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors but those with the id ``own``, ties to the smaller id."""
         dims = np.flatnonzero(query)
-        lists, factors = self.order[:, dims], query[dims]
-        lists = np.where(factors > 0, lists[::-1], lists) if len(dims) else lists
-        seen, n, depth = self.ids == own, len(self.ids), 0
+        factors, seen, n, depth = query[dims], self.ids == own, len(self.ids), 0
+
+        def entries(start: int, end: int) -> np.ndarray:
+            """Rows of the lists in reading order: from the top where the factor is positive."""
+            at = np.arange(start, min(end, n))[:, None]
+            return self.order[np.where(factors > 0, n - 1 - at, at), dims]
+
         ids, scores = np.empty(0, self.ids.dtype), np.empty(0, self.vectors.dtype)
         step = FIRST_DEPTH
         while depth < n:
             new = np.zeros(n, bool)
-            new[lists[depth : depth + step].ravel() if len(dims) else slice(None)] = True
+            new[entries(depth, depth + step).ravel() if len(dims) else slice(None)] = True
             new &= ~seen
             seen |= new
             ids, scores = np.concatenate((ids, self.ids[new])), np.concatenate((scores, self.vectors[new] @ query))
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             depth, step = depth + step, step * 2
-            if not len(dims) or depth >= n or len(ids) == k and scores[-1] > self.vectors[lists[depth], dims] @ factors:
+            if depth >= n or seen.all() or len(ids) == k and scores[-1] > self.vectors[entries(depth, depth + 1)[0], dims] @ factors:
                 break
         return ids, scores
 
