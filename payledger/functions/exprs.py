@@ -25,6 +25,11 @@ def day_of(date_key) -> Column:
     return F.try_to_date(col(date_key).cast("string"), "yyyyMMdd")
 
 
+def day_number(date_key) -> Column:
+    """Days from 1970-01-01 to a day key; null when it is not a real day."""
+    return F.datediff(day_of(date_key), F.lit("1970-01-01").cast("date"))
+
+
 def month_of(date_key) -> Column:
     """The ``yyyymm`` month of a ``yyyymmdd`` day key."""
     return F.floor(col(date_key) / F.lit(100)).cast("int")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,12 @@ def fresh(staging: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return staging.where(F.col("last_updated") > mark_literal(mark))
 
 
+def newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest change of each key; two at the same latest time both stay."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("last_updated")))
+    return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
     """Fail when a key occurs twice; looks at one offending key at most."""
     dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()

@@ -10,20 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payledger.functions.exprs import APPROVED, day_of, status_is
+from payledger.functions.exprs import APPROVED, day_number, status_is
 from payledger.operators.asof import asof_join
 from payledger.schema import MONEY_TOTAL
 from payledger.sources.tables import Tables
 
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01").cast("date")
-
-
-def _day_no(c) -> F.Column:
-    return F.datediff(day_of(c), _epoch())
-
-
 def resolved_snapshots(balances: DataFrame) -> DataFrame:
     """One snapshot per wallet day: the largest ending balance, then the largest available balance."""
     return (
@@ -67,7 +59,7 @@ def balance_anomalies(balances: DataFrame) -> DataFrame:
 
 def month_end_balances(balances: DataFrame, first_month: int = 202401, last_month: int = 202512) -> DataFrame:
     """Each wallet's balance at every month end, carried forward from its latest snapshot on or before it."""
-    snaps = resolved_snapshots(balances).withColumn("_day", _day_no("date_id")).where(F.col("_day").isNotNull())
+    snaps = resolved_snapshots(balances).withColumn("_day", day_number("date_id")).where(F.col("_day").isNotNull())
     first = snaps.groupBy("wallet_id").agg(F.min("date_id").alias("_first"))
     start = F.make_date(
         F.floor(F.greatest(F.floor(F.col("_first") / 100), F.lit(first_month)) / 100).cast("int"),
@@ -78,7 +70,7 @@ def month_end_balances(balances: DataFrame, first_month: int = 202401, last_mont
     grid = first.where(F.floor(F.col("_first") / 100) <= last_month).select(
         "wallet_id", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("_m")
     ).select("wallet_id", F.last_day("_m").alias("_month_end"))
-    grid = grid.withColumn("_eday", F.datediff("_month_end", _epoch()))
+    grid = grid.withColumn("_eday", F.datediff("_month_end", F.lit("1970-01-01").cast("date")))
     joined = asof_join(grid, snaps.select("wallet_id", "_day", "date_id", "ending_balance", "available_balance"), "wallet_id", "_eday", "_day")
     return joined.select(
         "wallet_id",
@@ -92,8 +84,8 @@ def month_end_balances(balances: DataFrame, first_month: int = 202401, last_mont
 
 def payment_balance_as_of(payments: DataFrame, balances: DataFrame) -> DataFrame:
     """Each payment with the paying wallet's latest snapshot on or before the payment day."""
-    snaps = resolved_snapshots(balances).withColumn("_day", _day_no("date_id")).where(F.col("_day").isNotNull())
-    ev = payments.select("payment_id", "wallet_id", "date_id", "amount", "status").withColumn("_pday", _day_no("date_id"))
+    snaps = resolved_snapshots(balances).withColumn("_day", day_number("date_id")).where(F.col("_day").isNotNull())
+    ev = payments.select("payment_id", "wallet_id", "date_id", "amount", "status").withColumn("_pday", day_number("date_id"))
     joined = asof_join(
         ev,
         snaps.select("wallet_id", "_day", F.col("date_id").alias("snapshot_date_id"), "available_balance"),

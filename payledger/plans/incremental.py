@@ -34,6 +34,7 @@ from payledger.operators.merge import (
     merge_fees,
     merge_payments,
     new_payment_ids,
+    newest,
     require_unique,
     resolve_fee_changes,
     restrict,
@@ -126,11 +127,9 @@ def rejected_fee_changes(fee_staging: DataFrame, payments: DataFrame, mark: dt.d
     return rejected.select(*REJECT_COLUMNS)
 
 
-def fee_merge_outcomes(fee_staging: DataFrame, payments: DataFrame, fees: DataFrame, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
-    """One row per staged fee change with what the fee merge does with it."""
-    is_fresh = F.col("last_updated") > mark_literal(mark)
-    resolved, rejected = resolve_fee_changes(fee_staging.where(is_fresh), payments)
-    classified = classify_fee_changes(fees, resolved).select(
+def resolved_fee_outcomes(fees: DataFrame, resolved: DataFrame) -> DataFrame:
+    """What the fee merge does with each change that has a live payment."""
+    return classify_fee_changes(fees, resolved).select(
         "payment_reference",
         "fee_type",
         "payment_id",
@@ -139,6 +138,13 @@ def fee_merge_outcomes(fee_staging: DataFrame, payments: DataFrame, fees: DataFr
         .otherwise(F.when(F.col("is_deleted"), "ignored").otherwise("inserted"))
         .alias("outcome"),
     )
+
+
+def fee_merge_outcomes(fee_staging: DataFrame, payments: DataFrame, fees: DataFrame, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
+    """One row per staged fee change with what the fee merge does with it."""
+    is_fresh = F.col("last_updated") > mark_literal(mark)
+    resolved, rejected = resolve_fee_changes(fee_staging.where(is_fresh), payments)
+    classified = resolved_fee_outcomes(fees, resolved)
     rejects = rejected.select(
         "payment_reference",
         "fee_type",
@@ -186,8 +192,8 @@ def advance_bookmarks(
     rows = []
     for process, staging in ((PAYMENT_BOOKMARK, payment_staging), (FEES_BOOKMARK, fee_staging)):
         stored = marks.get(process)
-        newest = fresh(staging, stored).agg(F.max("last_updated").alias("m")).first()["m"]
-        rows.append((process, newest if newest is not None else stored))
+        latest = fresh(staging, stored).agg(F.max("last_updated").alias("m")).first()["m"]
+        rows.append((process, latest if latest is not None else stored))
     return spark.createDataFrame(rows, BOOKMARK_SCHEMA)
 
 
@@ -287,11 +293,34 @@ def _fee_stats(target: DataFrame, resolved: DataFrame, rejected: DataFrame, chan
 
 
 def keep_rejects(wh: Warehouse, rejected: DataFrame) -> None:
-    """Add rejects to the kept reject table; adding the same rejects twice changes nothing."""
-    rejected = rejected.select(*REJECT_COLUMNS)
+    """Append rejects to the kept reject table; adding the same rejects twice changes nothing."""
+    rejected = rejected.select(*REJECT_COLUMNS).distinct()
     if wh.exists("rejected_fee_changes"):
-        rejected = wh.read("rejected_fee_changes").select(*REJECT_COLUMNS).unionByName(rejected)
-    wh.write(rejected.dropDuplicates(["payment_reference", "fee_type", "last_updated", "is_deleted"]), "rejected_fee_changes")
+        kept = restrict(wh.read("rejected_fee_changes"), rejected, ["payment_reference", "fee_type"])
+        rejected = rejected.subtract(kept.select(*REJECT_COLUMNS)).checkpoint(eager=True)
+        if rejected.isEmpty():
+            return
+    wh.append(rejected, "rejected_fee_changes")
+
+
+def retry_rejects(wh: Warehouse) -> DataFrame:
+    """Resolve the kept fee rejects against the current payments, load those that now can be, keep the rest.
+
+    Returns one row per kept reject key (its newest change) with what happened
+    to it.  Fees are written before the reject table, so a retry stopped in
+    between applies the same changes again, which changes nothing.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    kept = newest(wh.read("rejected_fee_changes").drop("reject_reason"), ["payment_reference", "fee_type"])
+    resolved, rejected = resolve_fee_changes(kept.distinct().checkpoint(eager=True), wh.read("fact_payment"))
+    resolved, rejected = resolved.checkpoint(eager=True), rejected.checkpoint(eager=True)
+    outcomes = resolved_fee_outcomes(wh.read("fact_fees"), resolved).drop("target_rows").unionByName(
+        rejected.select("payment_reference", "fee_type", F.lit(None).cast("bigint").alias("payment_id"), F.col("reject_reason").alias("outcome"))
+    ).checkpoint(eager=True)
+    if not resolved.isEmpty():
+        write_merged_fees(wh, resolved)
+        wh.write(rejected.select(*REJECT_COLUMNS), "rejected_fee_changes")
+    return outcomes
 
 
 def incremental_load(
@@ -375,8 +404,8 @@ def run_incremental_payment_load(spark: SparkSession, base: str) -> DataFrame:
     require_unique(t.stg_payment, ["payment_reference"], "stg_payment")
     changes = fresh(t.stg_payment, DEFAULT_MARK).checkpoint(eager=True)
     merged = write_merged_payments(wh, changes)
-    newest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
-    wh.write(spark.createDataFrame([(PAYMENT_BOOKMARK, newest)], BOOKMARK_SCHEMA), "etl_watermark")
+    latest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
+    wh.write(spark.createDataFrame([(PAYMENT_BOOKMARK, latest)], BOOKMARK_SCHEMA), "etl_watermark")
     return merged
 
 
@@ -390,8 +419,8 @@ def run_incremental_fee_load(spark: SparkSession, base: str) -> DataFrame:
     resolved, rejected = resolve_fee_changes(changes, t.fact_payment)
     merged = write_merged_fees(wh, resolved.checkpoint(eager=True))
     keep_rejects(wh, rejected)
-    newest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
-    wh.write(spark.createDataFrame([(FEES_BOOKMARK, newest)], BOOKMARK_SCHEMA), "etl_watermark")
+    latest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
+    wh.write(spark.createDataFrame([(FEES_BOOKMARK, latest)], BOOKMARK_SCHEMA), "etl_watermark")
     return merged
 
 
@@ -442,6 +471,20 @@ def run_rejected_fee_changes(spark: SparkSession, base: str) -> DataFrame:
     return wh.read("rejected_fee_changes")
 
 
+def run_fee_rejects_retry(spark: SparkSession, base: str) -> DataFrame:
+    """Load fees before the staged payments arrive, then the payments, then retry the fees rejected at first."""
+    t = Tables(spark, base)
+    wh = warehouse_over(spark, base, "fee_rejects_retry")
+    ensure_checkpoint_dir(spark)
+    changes = fresh(t.stg_fees, DEFAULT_MARK).checkpoint(eager=True)
+    resolved, rejected = resolve_fee_changes(changes, wh.read("fact_payment"))
+    write_merged_fees(wh, resolved.checkpoint(eager=True))
+    keep_rejects(wh, rejected)
+    require_unique(t.stg_payment, ["payment_reference"], "stg_payment")
+    write_merged_payments(wh, fresh(t.stg_payment, DEFAULT_MARK).checkpoint(eager=True))
+    return retry_rejects(wh)
+
+
 def run_advance_bookmarks(spark: SparkSession, base: str) -> DataFrame:
     """New bookmarks from the staged feeds, written as the warehouse's bookmark table.
 
@@ -599,3 +642,17 @@ SELECT 'fees_etl', {_W}, COALESCE((SELECT MAX(last_updated) FROM f), {_W}),
        (SELECT COUNT(*) FROM rt WHERE n = 0 AND is_deleted)::BIGINT,
        (SELECT COUNT(*) FROM f WHERE NOT EXISTS (SELECT 1 FROM mp WHERE mp.reference = f.payment_reference AND NOT mp.is_deleted))::BIGINT
 """
+
+FEE_REJECTS_RETRY_SQL = f"""
+WITH now AS ({INCREMENTAL_PAYMENT_LOAD_SQL}),
+kept AS (SELECT * FROM stg_fees s WHERE last_updated > {_W} AND NOT EXISTS
+         (SELECT 1 FROM fact_payment p WHERE p.reference = s.payment_reference AND NOT p.is_deleted)),
+found AS (SELECT k.*, (SELECT max(n.payment_id) FROM now n WHERE n.reference = k.payment_reference AND NOT n.is_deleted) AS payment_id,
+                 EXISTS (SELECT 1 FROM now n WHERE n.reference = k.payment_reference) AS seen FROM kept k)
+SELECT payment_reference, fee_type, payment_id,
+       CASE WHEN NOT seen THEN 'orphan' WHEN payment_id IS NULL THEN 'dead_parent'
+            WHEN EXISTS (SELECT 1 FROM fact_fees f WHERE f.payment_id = found.payment_id AND f.fee_type = found.fee_type)
+            THEN CASE WHEN is_deleted THEN 'deleted' ELSE 'updated' END
+            ELSE CASE WHEN is_deleted THEN 'ignored' ELSE 'inserted' END END AS outcome
+FROM found
+"""

@@ -122,7 +122,7 @@ def settle(wh: Warehouse, payments: DataFrame, fees: DataFrame) -> DataFrame:
     """Derive settlements, number them by (day, merchant, currency) and write them laid out by month."""
     s = derive_settlements(payments, fees)
     numbered = assign_sequential_ids(s, ["date_id", "merchant_id", "currency_id"], "settlement_id", 0)
-    return wh.write(numbered, "fact_settlement")
+    return wh.write(numbered, "derived_settlement")
 
 
 def run_layout_fact_tables(spark: SparkSession, base: str) -> DataFrame:

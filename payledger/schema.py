@@ -261,8 +261,8 @@ FACT_WALLET_BALANCE_DAILY = TableSpec(
     money_column="ending_balance",
 )
 
-FACT_SETTLEMENT = TableSpec(
-    "fact_settlement",
+DERIVED_SETTLEMENT = TableSpec(
+    "derived_settlement",
     (
         _l("settlement_id"),
         _l("merchant_id"),
@@ -284,6 +284,34 @@ FACT_SETTLEMENT = TableSpec(
     money_column="net_amount",
 )
 
+FACT_SETTLEMENT = TableSpec(
+    "fact_settlement",
+    (
+        _l("settlement_id"),
+        _i("date_id"),
+        _l("merchant_id"),
+        _h("currency_id"),
+        _m("gross_amount"),
+        _m("total_fees"),
+        _m("net_amount"),
+        _s("settlement_status"),
+        _s("settlement_reference", 80, nullable=True),
+    ),
+    ("settlement_id",),
+    foreign_keys=(
+        ForeignKey("merchant_id", "dim_merchant", "merchant_id"),
+        ForeignKey("currency_id", "dim_currency", "currency_id"),
+    ),
+    day_keys=("date_id",),
+    month_from="date_id",
+    sort_by=("merchant_id", "date_id"),
+    money_column="net_amount",
+)
+
+DIM_PAYMENT_METHOD = TableSpec(
+    "dim_payment_method", (_i("payment_method_id"), _s("payment_method", 30)), ("payment_method_id",), unique_keys=("payment_method",)
+)
+
 STG_PAYMENT = TableSpec(
     "stg_payment",
     (
@@ -319,6 +347,21 @@ STG_FEES = TableSpec(
     defaults={"is_deleted": False},
 )
 
+# Delivered rows of several facts in one table: each row fills the columns of the fact it names.
+STG_FACT_ROWS = TableSpec(
+    "stg_fact_rows",
+    tuple(
+        {
+            c.name: Column(c.name, c.dtype, True, c.max_len)
+            for c in (_s("table_name", 30), *FACT_TRANSFER.columns, *FACT_DISPUTE.columns, *FACT_WALLET_BALANCE_DAILY.columns)
+        }.values()
+    ),
+    (),
+)
+
+# Every change of every payment, with the delivery that brought it.
+STG_PAYMENT_LOG = TableSpec("stg_payment_log", (_l("change_id"), _i("delivery_no"), *STG_PAYMENT.columns), ("change_id",))
+
 ETL_WATERMARK = TableSpec(
     "etl_watermark",
     (_s("process_name", 50), _ts("last_run_at", nullable=True)),
@@ -331,7 +374,7 @@ STAGING = (STG_PAYMENT, STG_FEES)
 LOADED = DIMENSIONS + FACTS
 CHECKED = LOADED + STAGING
 
-TABLES = {t.name: t for t in (DIM_DATE,) + CHECKED + (FACT_SETTLEMENT, ETL_WATERMARK)}
+TABLES = {t.name: t for t in (DIM_DATE, DIM_PAYMENT_METHOD) + CHECKED + (DERIVED_SETTLEMENT, FACT_SETTLEMENT, STG_FACT_ROWS, STG_PAYMENT_LOG, ETL_WATERMARK)}
 
 # Payload columns a payment change overwrites, in the order of the fact.
 PAYMENT_PAYLOAD = (

@@ -14,7 +14,9 @@ slice, sorted inside files by the lookup keys, so day filters prune folders
 and key filters skip row groups by their min/max statistics.  A version of a
 laid-out fact records which folder holds each month, so a change that touches
 a few months writes only those months; the other month folders of the
-previous version are shared, never copied.
+previous version are shared, never copied.  New rows can also be appended:
+their files join the version beside the existing ones, and are folded into a
+month the next time that month is rewritten.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("by_month", T.BooleanType()),
         T.StructField("parts", T.MapType(T.IntegerType(), T.StringType())),
+        T.StructField("added", T.MapType(T.StringType(), T.IntegerType())),
     ]
 )
 
@@ -81,9 +84,8 @@ class Warehouse:
             latest: dict[str, dict] = {}
             m = self.manifest()
             if m is not None:
-                for r in m.collect():
-                    if r["table_name"] not in latest or r["version"] > latest[r["table_name"]]["version"]:
-                        latest[r["table_name"]] = r.asDict()
+                newest = m.groupBy("table_name").agg(F.max_by(F.struct(*m.columns), "version").alias("r")).select("r.*")
+                latest = {r["table_name"]: r.asDict() for r in newest.collect()}
             self._versions = latest
         return self._versions
 
@@ -99,8 +101,9 @@ class Warehouse:
         if row is None:
             raise KeyError(f"table {name} has no committed version in {self.root}")
         spec = TABLES.get(name)
+        added = row.get("added") or {}
         if spec is None:
-            return self.spark.read.parquet(row["path"])
+            return self.spark.read.parquet(row["path"], *added)
         parts, months = row.get("parts"), _folders(months)
         if parts is not None:
             wanted = sorted(m for m in parts if months is None or m in months)
@@ -113,13 +116,16 @@ class Warehouse:
             df = self.spark.read.schema(spec.schema).parquet(row["path"])
             if months is not None and spec.month_from:
                 df = df.where(F.coalesce(month_of(spec.month_from), F.lit(NO_MONTH)).isin(list(months)))
+        added = sorted(path for path, m in added.items() if months is None or m in months)
+        if added:
+            df = df.unionByName(self.spark.read.schema(spec.schema).parquet(*added))
         if spec.month_from:
             df = df.withColumn("month", month_of(spec.month_from))
         cols = spec.column_names + (["month"] if with_month and spec.month_from else [])
         return df.select(*cols)
 
-    def _commit(self, name: str, version: int, path: str, rows: int | None, by_month: bool, parts=None) -> None:
-        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month, parts)
+    def _commit(self, name: str, version: int, path: str, rows: int | None, by_month: bool, parts=None, added=None) -> None:
+        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month, parts, added)
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._load_versions()[name] = dict(zip(MANIFEST_SCHEMA.names, row))
 
@@ -142,38 +148,56 @@ class Warehouse:
         """
         spec = spec or TABLES.get(name)
         current = self.current(name)
-        version = 1 if current is None else current["version"] + 1
-        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer_df = df
-        writer = None
         by_month = bool(spec is not None and spec.month_from)
         months = _folders(months)
         if months is not None and not (by_month and current is not None and current.get("parts") is not None):
             months = None  # no month map yet: the first laid-out version is written whole
+        version, path, written = self._write_files(df, name, spec, months)
+        parts = added = None
+        if by_month:
+            parts = {} if months is None else {m: p for m, p in current["parts"].items() if m not in months}
+            parts.update({m: p for p, m in written.items()})
+            if months is not None:
+                added = {p: m for p, m in (current.get("added") or {}).items() if m not in months}
+        self._commit(name, version, path, None, by_month, parts, added)
+        return self.read(name)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` as new files; no existing file is read or rewritten."""
+        current = self.current(name)
+        if current is None:
+            return self.write(df, name)
+        version, path, written = self._write_files(df, name, TABLES.get(name), None)
+        added = {**(current.get("added") or {}), **written}
+        self._commit(name, version, current["path"], None, current["by_month"], current.get("parts"), added)
+        return self.read(name)
+
+    def _write_files(self, df: DataFrame, name: str, spec: TableSpec | None, months) -> tuple[int, str, dict[str, int]]:
+        """Write ``df`` to a new folder; returns the next version, the folder, and the month of each folder with rows."""
+        current = self.current(name)
+        version = 1 if current is None else current["version"] + 1
+        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        by_month = bool(spec is not None and spec.month_from)
         if spec is not None:
-            writer_df = df.select(*spec.column_names)
-            if spec.month_from:
-                # The primary key lets a range end inside one wallet or customer with very many rows.
-                keys = list(dict.fromkeys(["month", *spec.sort_by, *spec.primary_key]))
-                writer_df = writer_df.withColumn("month", F.coalesce(month_of(spec.month_from), F.lit(NO_MONTH)))
-                if months is not None:
-                    writer_df = writer_df.where(F.col("month").isin(list(months)))
-                n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                writer_df = writer_df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                writer = writer_df.write.partitionBy("month")
-            elif spec.sort_by:
-                writer_df = writer_df.sortWithinPartitions(*spec.sort_by)
-        writer = writer or writer_df.write
+            df = df.select(*spec.column_names)
+        if by_month:
+            # The primary key lets a range end inside one wallet or customer with very many rows.
+            keys = list(dict.fromkeys(["month", *spec.sort_by, *spec.primary_key]))
+            df = df.withColumn("month", F.coalesce(month_of(spec.month_from), F.lit(NO_MONTH)))
+            if months is not None:
+                df = df.where(F.col("month").isin(list(months)))
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        elif spec is not None and spec.sort_by:
+            df = df.sortWithinPartitions(*spec.sort_by)
+        writer = df.write.partitionBy("month") if by_month else df.write
         for c in BLOOM_COLUMNS.get(name, ()):
             writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
         writer.mode("errorifexists").parquet(path)
-        parts = None
-        if by_month:
-            try:
-                written = [r[0] for r in self.spark.read.parquet(path).select("month").distinct().collect()]
-            except AnalysisException:
-                written = []  # nothing was written: the version holds no month folder of its own
-            parts = {} if months is None else {m: p for m, p in current["parts"].items() if m not in months}
-            parts.update({int(m): f"{path}/month={m}" for m in written})
-        self._commit(name, version, path, None, by_month, parts)
-        return self.read(name)
+        if not by_month:
+            return version, path, {path: NO_MONTH}
+        try:
+            found = [int(r[0]) for r in self.spark.read.parquet(path).select("month").distinct().collect()]
+        except AnalysisException:
+            found = []  # nothing was written: there is no month folder
+        return version, path, {f"{path}/month={m}": m for m in found}

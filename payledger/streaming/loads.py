@@ -8,19 +8,21 @@ replayed after a stop between its table write and the stream's commit)
 changes nothing, because re-applied inserts now match their own rows by
 business key and keep their ids.
 
-Only rows newer than the starting bookmark are applied, in every batch,
-whatever order files arrive in; the bookmark table records progress for the
-batch loader.
+Only rows newer than the starting bookmark are applied, whatever order files
+arrive in: the newest change of a key wins within a batch, and a change that a
+later one has overtaken in an earlier batch is left out.  For that the key and
+time of every applied change are appended to a table of their own.  The
+bookmark table records progress for the batch loader.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.operators.merge import fresh, require_unique, resolve_fee_changes
+from payledger.operators.merge import fresh, newest, require_unique, resolve_fee_changes, restrict
 from payledger.plans.incremental import (
     BOOKMARK_SCHEMA,
     DEFAULT_MARK,
@@ -44,18 +46,21 @@ def change_stream(wh: Warehouse, folder: str, spec: TableSpec, file_glob: str |
     return reader.parquet(folder)
 
 
-def newest(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The latest change of each key in a batch of several files; two at the same latest time both stay, and fail the load."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("last_updated")))
-    return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+def not_overtaken(wh: Warehouse, changes: DataFrame, keys: list[str], table: str) -> DataFrame:
+    """Changes without those older than a change of the same key that an earlier batch applied."""
+    if not wh.exists(table):
+        return changes
+    applied = restrict(wh.read(table), changes, keys).groupBy(*keys).agg(F.max("last_updated").alias("_applied"))
+    joined = changes.join(applied, keys, "left")
+    return joined.where(F.col("_applied").isNull() | (F.col("last_updated") >= F.col("_applied"))).select(*changes.columns)
 
 
 def _advance(wh: Warehouse, process: str, batch: DataFrame) -> None:
     marks = read_bookmarks(wh)
-    newest = batch.agg(F.max("last_updated")).first()[0]
+    latest = batch.agg(F.max("last_updated")).first()[0]
     stored = marks.get(process)
-    if newest is not None and (stored is None or newest > stored):
-        marks[process] = newest
+    if latest is not None and (stored is None or latest > stored):
+        marks[process] = latest
         wh.write(wh.spark.createDataFrame(sorted(marks.items()), BOOKMARK_SCHEMA), "etl_watermark")
 
 
@@ -75,13 +80,16 @@ def stream_payment_changes(
     """Apply the payment change stream to ``fact_payment`` in ``wh``; returns the drained fact."""
     ensure_checkpoint_dir(wh.spark)
     init_bookmarks(wh, start_mark)
+    keys = ["payment_reference"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        changes = newest(fresh(batch, start_mark), ["payment_reference"]).checkpoint(eager=True)
+        latest = newest(fresh(batch, start_mark), keys)
+        changes = not_overtaken(wh, latest, keys, "applied_payment_changes").checkpoint(eager=True)
         if changes.isEmpty():
             return
-        require_unique(changes, ["payment_reference"], "stg_payment")
+        require_unique(changes, keys, "stg_payment")
         write_merged_payments(wh, changes)
+        wh.append(changes.select(*keys, "last_updated"), "applied_payment_changes")
         _advance(wh, PAYMENT_BOOKMARK, changes)
 
     _run(change_stream(wh, folder, STG_PAYMENT, file_glob), apply, checkpoint)
@@ -94,16 +102,19 @@ def stream_fee_changes(
     """Apply the fee change stream to ``fact_fees`` against the payments in ``wh``; rejects are kept."""
     ensure_checkpoint_dir(wh.spark)
     init_bookmarks(wh, start_mark)
+    keys = ["payment_reference", "fee_type"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        changes = newest(fresh(batch, start_mark), ["payment_reference", "fee_type"]).checkpoint(eager=True)
+        latest = newest(fresh(batch, start_mark), keys)
+        changes = not_overtaken(wh, latest, keys, "applied_fee_changes").checkpoint(eager=True)
         if changes.isEmpty():
             return
-        require_unique(changes, ["payment_reference", "fee_type"], "stg_fees")
+        require_unique(changes, keys, "stg_fees")
         resolved, rejected = resolve_fee_changes(changes, wh.read("fact_payment"))
         resolved = resolved.checkpoint(eager=True)
         write_merged_fees(wh, resolved)
         keep_rejects(wh, rejected)
+        wh.append(changes.select(*keys, "last_updated"), "applied_fee_changes")
         _advance(wh, FEES_BOOKMARK, changes)
 
     _run(change_stream(wh, folder, STG_FEES, file_glob), apply, checkpoint)
