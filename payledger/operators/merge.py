@@ -100,7 +100,7 @@ def classify_payment_changes(target: DataFrame, changes: DataFrame, mark: dt.dat
     return c.withColumn("outcome", outcome)
 
 
-def merge_payments(target: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
+def merge_payments(target: DataFrame, changes: DataFrame, last_id: int, hits: DataFrame | None = None) -> DataFrame:
     """Upsert fresh payment changes into the fact by business reference.
 
     Matched live changes overwrite the ten payload columns (a null reason
@@ -108,7 +108,8 @@ def merge_payments(target: DataFrame, changes: DataFrame, last_id: int) -> DataF
     overwrite the payload too, then force status 'reversed' and set
     ``is_deleted``.  Unmatched live changes are inserted with ids
     ``last_id + rank by reference``; unmatched tombstones are ignored.  A null
-    target reference never matches.  Untouched rows keep every value.
+    target reference never matches.  Untouched rows keep every value.  ``hits``
+    are the target's rows with a changed reference, if already looked up.
     """
     ch = changes.select(
         F.col("payment_reference").alias("reference"),
@@ -132,7 +133,7 @@ def merge_payments(target: DataFrame, changes: DataFrame, last_id: int) -> DataF
             cols.append(F.col(c))
     kept = updated.select(*cols)
 
-    matched_refs = restrict(target.select("reference"), ch, "reference")
+    matched_refs = restrict((target if hits is None else hits).select("reference"), ch, "reference")
     new_rows = changes.where(~F.col("is_deleted")).join(
         matched_refs.withColumnRenamed("reference", "payment_reference"), "payment_reference", "left_anti"
     )
@@ -197,13 +198,14 @@ def classify_fee_changes(target: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int) -> DataFrame:
+def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int, hits: DataFrame | None = None) -> DataFrame:
     """Upsert resolved fee changes on (payment_id, fee_type); tombstones remove every match.
 
     Matched live changes set ``date_id`` and ``fee_amount`` on every matching
     row (the key is not unique in the fact); unmatched live changes are
     inserted with ids ``last_id + rank by (payment_id, fee_type)``; unmatched
-    tombstones are ignored.
+    tombstones are ignored.  ``hits`` are the target's rows with a changed key,
+    if already looked up.
     """
     rc = resolved.select(
         "payment_id",
@@ -225,7 +227,7 @@ def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int) -> DataFram
             F.when(hit, F.col("_new_fee_amount")).otherwise(F.col("fee_amount")).alias("fee_amount"),
         )
     )
-    matched = restrict(target.select("payment_id", "fee_type"), rc, ["payment_id", "fee_type"])
+    matched = restrict((target if hits is None else hits).select("payment_id", "fee_type"), rc, ["payment_id", "fee_type"])
     new_rows = resolved.where(~F.col("is_deleted")).join(matched, ["payment_id", "fee_type"], "left_anti")
     inserted = assign_sequential_ids(
         new_rows.select("payment_id", "fee_type", "date_id", "fee_amount"), ["payment_id", "fee_type"], "fee_id", last_id

@@ -200,40 +200,50 @@ def advance_bookmarks(
 # ----------------------------------------------------------------- the load
 
 
-def touched_months(target: DataFrame, keyed_changes: DataFrame, keys: list[str]) -> list[int]:
+def payment_hits(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact's rows with a staged reference, looked up once for every step of a merge."""
+    ensure_checkpoint_dir(payments.sparkSession)
+    known = payments.where(F.col("reference").isNotNull()).select("reference", "payment_id", "is_deleted", "date_id")
+    return restrict(known, changes.select(F.col("payment_reference").alias("reference")), "reference").checkpoint(eager=True)
+
+
+def fee_hits(fees: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The fact's rows with a changed payment and fee type, looked up once for every step of a merge."""
+    ensure_checkpoint_dir(fees.sparkSession)
+    return restrict(fees.select("payment_id", "fee_type", "date_id"), resolved, ["payment_id", "fee_type"]).checkpoint(eager=True)
+
+
+def touched_months(hits: DataFrame, changes: DataFrame) -> list[int]:
     """Months a merge can change: those of target rows matching a change, and those the changes carry.
 
     One value per month reaches the driver, a list bounded by the calendar.
     """
-    hit = restrict(target.select(*keys, "date_id"), keyed_changes, keys)
-    months = hit.select(month_of("date_id").alias("m")).unionByName(keyed_changes.select(month_of("date_id").alias("m")))
+    months = hits.select(month_of("date_id").alias("m")).unionByName(changes.select(month_of("date_id").alias("m")))
     return sorted(NO_MONTH if r["m"] is None else int(r["m"]) for r in months.distinct().collect())
 
 
-def write_merged_payments(wh: Warehouse, changes: DataFrame) -> DataFrame:
+def write_merged_payments(wh: Warehouse, changes: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     """Merge payment changes into the warehouse's fact, rewriting only the months they touch."""
     payments = wh.read("fact_payment")
     last_id = largest(payments, "payment_id")
+    hits = payment_hits(payments, changes) if hits is None else hits
     if wh.current("fact_payment").get("parts") is None:
-        return wh.write(merge_payments(payments, changes, last_id), "fact_payment")
-    months = touched_months(
-        payments.where(F.col("reference").isNotNull()).withColumnRenamed("reference", "payment_reference"),
-        changes,
-        ["payment_reference"],
-    )
+        return wh.write(merge_payments(payments, changes, last_id, hits), "fact_payment")
+    months = touched_months(hits, changes)
     target = wh.read("fact_payment", months=months)
-    return wh.write(merge_payments(target, changes, last_id), "fact_payment", months=months)
+    return wh.write(merge_payments(target, changes, last_id, hits), "fact_payment", months=months)
 
 
-def write_merged_fees(wh: Warehouse, resolved: DataFrame) -> DataFrame:
+def write_merged_fees(wh: Warehouse, resolved: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     """Merge resolved fee changes into the warehouse's fee fact, rewriting only the months they touch."""
     fees = wh.read("fact_fees")
     last_id = largest(fees, "fee_id")
+    hits = fee_hits(fees, resolved) if hits is None else hits
     if wh.current("fact_fees").get("parts") is None:
-        return wh.write(merge_fees(fees, resolved, last_id), "fact_fees")
-    months = touched_months(fees, resolved, ["payment_id", "fee_type"])
+        return wh.write(merge_fees(fees, resolved, last_id, hits), "fact_fees")
+    months = touched_months(hits, resolved)
     target = wh.read("fact_fees", months=months)
-    return wh.write(merge_fees(target, resolved, last_id), "fact_fees", months=months)
+    return wh.write(merge_fees(target, resolved, last_id, hits), "fact_fees", months=months)
 
 
 def init_bookmarks(wh: Warehouse, default: dt.datetime | None = DEFAULT_MARK) -> None:
@@ -265,8 +275,8 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _payment_stats(target: DataFrame, changes: DataFrame) -> dict:
-    c = classify_payment_changes(target, changes, None)
+def _payment_stats(hits: DataFrame, changes: DataFrame) -> dict:
+    c = classify_payment_changes(hits, changes, None)
     r = c.agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("outcome") == "inserted").alias("inserted"),
@@ -278,8 +288,8 @@ def _payment_stats(target: DataFrame, changes: DataFrame) -> dict:
     return r.asDict()
 
 
-def _fee_stats(target: DataFrame, resolved: DataFrame, rejected: DataFrame, changes: DataFrame) -> dict:
-    c = classify_fee_changes(target, resolved)
+def _fee_stats(hits: DataFrame, resolved: DataFrame, rejected: DataFrame, changes: DataFrame) -> dict:
+    c = classify_fee_changes(hits, resolved)
     live = ~F.col("is_deleted")
     r = c.agg(
         F.count_if(live & (F.col("target_rows") == 0)).alias("inserted"),
@@ -348,17 +358,18 @@ def incremental_load(
     f_changes = fresh(fee_staging, wf).checkpoint(eager=True)
 
     payments = wh.read("fact_payment")
-    p_stats = _payment_stats(payments, p_changes)
+    p_hits = payment_hits(payments, p_changes)
+    p_stats = _payment_stats(p_hits, p_changes)
     if p_stats["changes"]:
-        payments = write_merged_payments(wh, p_changes)
+        payments = write_merged_payments(wh, p_changes, p_hits)
 
-    fees = wh.read("fact_fees")
     resolved, rejected = resolve_fee_changes(f_changes, payments)
     resolved = resolved.checkpoint(eager=True)
     rejected = rejected.checkpoint(eager=True)
-    f_stats = _fee_stats(fees, resolved, rejected, f_changes)
+    f_hits = fee_hits(wh.read("fact_fees"), resolved)
+    f_stats = _fee_stats(f_hits, resolved, rejected, f_changes)
     if f_stats["changes"]:
-        write_merged_fees(wh, resolved)
+        write_merged_fees(wh, resolved, f_hits)
         if f_stats["rejected"]:
             keep_rejects(wh, rejected)
 
