@@ -1,6 +1,6 @@
 """Turn raw documents into token ids for training a language model.
 
-Each stage takes the documents that the stage before it kept.  All but the last return
+Each stage takes the documents that the stage before it returned.  All but the last return
 the columns of ``documents``; the last returns the tokens.  Rows with the same
 ``doc_id`` (null included) are one document and stay or go together.
 """
@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return keep_chosen(docs, mixing.mixed(docs), "sampled")
+    """Small sources, languages and topics may need some documents more than once to reach their share."""
+    return mixing.mixture(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

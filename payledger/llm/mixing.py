@@ -62,6 +62,24 @@ def rake(cells: DataFrame, tolerance: float = TOLERANCE, looks: int = 25) -> Dat
     return cells
 
 
+def sampling_rates(sized: DataFrame, flatten: float, keep: float) -> DataFrame:
+    """Per cell, its names with a leading underscore and ``_rate``: how often each of its tokens should be in the sample."""
+    cells = sized.where("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"))
+    raked = rake(flattened_targets(written(cells, "mixing"), flatten))
+    total = raked.agg(F.sum("tokens")).first()[0] or 0
+    return raked.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), (F.col("weight") * total * keep / F.col("tokens")).alias("_rate"))
+
+
+def in_cell(topic: Column) -> Column:
+    """Whether a document with this topic belongs to a cell of ``sampling_rates``."""
+    return F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang")) & topic.eqNullSafe(F.col("_topic"))
+
+
+def draw(seed: int, *of: str | Column) -> Column:
+    """A number from 0 up to 1 that depends on ``seed`` and the given columns only."""
+    return F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1 << 40)) / F.lit(1 << 40)
+
+
 def mixed(documents: DataFrame, topic: Column | None = None, flatten: float = 0.5, keep: float = 0.5, seed: int = 0) -> DataFrame:
     """Per document: its cell, ``n_tokens``, ``probability`` of being sampled, ``weight`` and ``sampled``.
 
@@ -74,17 +92,25 @@ def mixed(documents: DataFrame, topic: Column | None = None, flatten: float = 0.
     """
     topic = topic_by_form() if topic is None else topic
     sized = written(documents.select("doc_id", "source", "lang", topic.alias("topic"), count_words().alias("n_tokens")), "mixing")
-    cells = sized.where("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"))
-    raked = rake(flattened_targets(written(cells, "mixing"), flatten))
-    total = raked.agg(F.sum("tokens")).first()[0] or 0
-    rates = raked.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), (F.col("weight") * total * keep / F.col("tokens")).alias("rate"))
-    same = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
-    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-    return sized.join(rates, same[0] & same[1] & same[2], "left").select(
-        "doc_id", *MARGINS, "n_tokens", F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("weight"), (draw < rate).alias("sampled")
+    rate = F.when(F.col("n_tokens") > 0, F.col("_rate")).otherwise(0.0)
+    return sized.join(sampling_rates(sized, flatten, keep), in_cell(F.col("topic")), "left").select(
+        "doc_id", *MARGINS, "n_tokens", F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("weight"), (draw(seed, "doc_id") < rate).alias("sampled")
     )
 
 
+def mixture(documents: DataFrame, topic: Column | None = None, flatten: float = 0.5, keep: float = 0.5, seed: int = 0) -> DataFrame:
+    """The sample itself: rows of ``documents``, with all their columns, whose tokens have the target shares.
+
+    The options are those of ``mixed``.  Rows of a cell that is asked for more than it has
+    are repeated: at a rate of 2.3 each comes twice, and three in ten come once more.
+    """
+    topic = topic_by_form() if topic is None else topic
+    sized = documents.select("source", "lang", topic.alias("topic"), count_words().alias("n_tokens"))
+    rated = documents.where(F.col("text").rlike(r"\S")).join(sampling_rates(sized, flatten, keep), in_cell(topic))
+    copies = rated.withColumn("_copies", F.ceil(F.col("_rate") - draw(seed, "doc_id")).cast("int"))
+    repeated = copies.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    return repeated.drop("_copy", "_copies", "_rate", *(f"_{m}" for m in MARGINS))
+
+
 def run_source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(read_table(spark, folder, "documents"))

@@ -196,6 +196,18 @@ def test_mixing_meets_the_targets(documents, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_mixed_rows_have_the_target_shares(spark):
+    """A source with 100 of 8,200 equally long texts is due a tenth of the sample: more than it has."""
+    import corpus_pipeline
+
+    source = F.when(F.col("id") < 100, "small").otherwise("large").alias("source")
+    table = spark.range(8200).select(F.col("id").alias("doc_id"), F.lit("three short words").alias("text"), F.lit("en").alias("lang"), source)
+    found = corpus_pipeline.mix_sources(spark, table, "")
+    assert found.columns == table.columns
+    counts = {r.source: r["count"] for r in found.groupBy("source").count().collect()}
+    assert abs(counts["small"] / sum(counts.values()) - 0.1) < 0.01 and abs(sum(counts.values()) - 4100) < 200
+
+
 def test_quality_separates_held_out_texts(spark):
     """Made-up good lines against shouted and repeated ones."""
     pick = random.Random(2)
