@@ -1,8 +1,8 @@
 """Turn raw documents into token ids for training a language model.
 
 Each stage takes the documents that the stage before it returned.  All but the last return
-the columns of ``documents``; the last returns the tokens.  Rows with the same
-``doc_id`` (null included) are one document and stay or go together.
+the columns of ``documents``; the last returns the tokens.  Every row is a document
+of its own, even if its ``doc_id`` is null or occurs again.
 """
 
 from __future__ import annotations
@@ -15,10 +15,19 @@ from payledger.llm.encoding import tokenizer_file
 from payledger.llm.text import read_table, written
 
 
-def keep_chosen(documents: DataFrame, choice: DataFrame, chosen: str) -> DataFrame:
-    """Documents without those for which ``chosen`` holds on no row of ``choice``."""
-    gone = choice.groupBy(F.col("doc_id").alias("gone_id")).agg(F.max(F.expr(chosen)).alias("stays")).where("not stays")
-    return documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+def with_row_key(documents: DataFrame) -> DataFrame:
+    """``documents`` written once with ``row_key``, a number of its own for each row."""
+    return written(documents.withColumn("row_key", F.monotonically_increasing_id()), "pipeline")
+
+
+def by_row_key(keyed: DataFrame) -> DataFrame:
+    """The texts with their row keys in place of ids, which stay as ``own_id``."""
+    return keyed.select(F.col("row_key").alias("doc_id"), F.col("doc_id").alias("own_id"), "text")
+
+
+def without(keyed: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose row key is no ``doc_id`` of ``gone``."""
+    return keyed.join(gone.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,12 +35,18 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return keep_chosen(docs, exact_dedup.exact_duplicates(docs), "kept")
+    keyed = with_row_key(docs)
+    return without(keyed, exact_dedup.exact_duplicates(by_row_key(keyed), prefer=("own_id", "doc_id")).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by similar sets of five-word shingles, the one with the smallest id stays."""
-    return keep_chosen(docs, jaccard.similar_documents(docs), "component_id <=> doc_id")
+    """Of documents linked by similar sets of five-word shingles, one with the smallest id stays; null gives way to any id."""
+    keyed = with_row_key(docs)
+    texts = by_row_key(keyed)
+    found = written(jaccard.similar_documents(texts).join(texts.select("doc_id", "own_id"), "doc_id"), "pipeline")
+    smallest = F.min_by("doc_id", F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))
+    stay = found.groupBy("component_id").agg(smallest.alias("doc_id"))
+    return without(keyed, found.join(stay, "doc_id", "left_anti"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

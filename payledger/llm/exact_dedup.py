@@ -27,13 +27,13 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 FOUND = "shard int, doc_id long, digest binary, keep_id long, group_size long, first boolean, edge boolean"
 
 
-def sorted_texts(documents: DataFrame) -> DataFrame:
+def sorted_texts(documents: DataFrame, prefer: tuple[str, ...]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    plain = documents.select("doc_id", F.translate(text, WHITE_SPACE, "").alias("plain"), F.length(text).alias("length"))
+    plain = documents.select(*prefer, F.translate(text, WHITE_SPACE, "").alias("plain"), F.length(text).alias("length"))
     keyed = plain.select(
-        F.substring("plain", 1, HEAD).alias("head"), F.unhex(F.sha2(F.col("plain").cast("binary"), 256)).alias("digest"), "length", "doc_id", "plain"
+        F.substring("plain", 1, HEAD).alias("head"), F.unhex(F.sha2(F.col("plain").cast("binary"), 256)).alias("digest"), "length", *prefer, "plain"
     )
-    order = ["head", "digest", F.desc("length"), F.asc_nulls_last("doc_id")]
+    order = ["head", "digest", F.desc("length"), *map(F.asc_nulls_last, prefer)]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -68,14 +68,15 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield from pa.Table.from_arrays(columns, [c.split()[0] for c in FOUND.split(", ")]).to_batches(max_chunksize=100_000)
 
 
-def exact_duplicates(documents: DataFrame) -> DataFrame:
+def exact_duplicates(documents: DataFrame, prefer: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Per document: the row of its group that stays, the group's size and the SHA-256 of its text.
 
     Of texts equal but for ASCII white space, the longest original stays, then the
     smallest ``doc_id``.  Null counts as an empty text.  A null id gives way to any
-    other id; ``kept`` marks one row of each group even where ids repeat.
+    other id; ``kept`` marks one row of each group even where ids repeat.  ``prefer`` names
+    the columns, ``doc_id`` among them, whose smallest values decide between equally long texts.
     """
-    found = written(sorted_texts(documents).mapInArrow(compare_neighbours, FOUND), "exact_dedup")
+    found = written(sorted_texts(documents, prefer).mapInArrow(compare_neighbours, FOUND), "exact_dedup")
     parts = found.where("edge and first").groupBy("digest")  # at most two rows for each sorted range
     whole = parts.agg(F.min("shard").alias("from"), F.min_by("keep_id", "shard").alias("keep"), F.sum("group_size").alias("size"))
     joined = found.join(F.broadcast(whole), "digest", "left")

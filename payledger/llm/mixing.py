@@ -103,11 +103,14 @@ def mixture(documents: DataFrame, topic: Column | None = None, flatten: float =
 
     The options are those of ``mixed``.  Rows of a cell that is asked for more than it has
     are repeated: at a rate of 2.3 each comes twice, and three in ten come once more.
+    Rows are drawn by id and text, so the sample does not depend on how they are stored;
+    rows without an id are drawn by their place.
     """
     topic = topic_by_form() if topic is None else topic
     sized = documents.select("source", "lang", topic.alias("topic"), count_words().alias("n_tokens"))
     rated = documents.where(F.col("text").rlike(r"\S")).join(sampling_rates(sized, flatten, keep), in_cell(topic))
-    copies = rated.withColumn("_copies", F.ceil(F.col("_rate") - draw(seed, "doc_id")).cast("int"))
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    copies = rated.withColumn("_copies", F.ceil(F.col("_rate") - draw(seed, "doc_id", "text", place)).cast("int"))
     repeated = copies.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
     return repeated.drop("_copy", "_copies", "_rate", *(f"_{m}" for m in MARGINS))
 

@@ -208,6 +208,29 @@ def test_mixed_rows_have_the_target_shares(spark):
     assert abs(counts["small"] / sum(counts.values()) - 0.1) < 0.01 and abs(sum(counts.values()) - 4100) < 200
 
 
+def test_stages_decide_row_by_row(spark):
+    """Made-up deliveries loaded twice, and texts without ids."""
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words), " ".join(reversed(words))
+    texts = [(1, "twice"), (1, "twice"), (None, "no id"), (None, "no id"), (None, "no id either"), (3, "other  text"), (2, "other  text"), (2, "same id")]
+    table = spark.createDataFrame([(i, t, "en", "s") for i, t in texts], "doc_id long, text string, lang string, source string").repartition(3)
+    found = corpus_pipeline.drop_exact_duplicates(spark, table, "")
+    assert found.columns == table.columns
+    assert sorted(map(str, found.select("doc_id", "text").collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, "twice"), (None, "no id"), (None, "no id either"), (2, "other  text"), (2, "same id")]
+    )
+
+    texts = [(None, near), (None, near + " x"), (None, other), (9, other + " x"), (8, other + " y"), (8, "far from all of these"), (None, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert len(found) == 4 and {(8, other + " y"), (8, "far from all of these"), (None, None)} < set(map(tuple, found))
+
+    table = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a b").alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    assert abs(corpus_pipeline.mix_sources(spark, table, "").count() - 1000) < 150
+
+
 def test_quality_separates_held_out_texts(spark):
     """Made-up good lines against shouted and repeated ones."""
     pick = random.Random(2)
