@@ -3,7 +3,8 @@
 A document is the set of its distinct shingles, ordered by hash with the frequent ones last.  Two sets that are
 similar enough agree on two neighbouring shingles near the front of that order, so an
 index on the neighbour pairs of that front part finds every link, while documents that
-merely share a passage hardly ever meet in it.  Sets that meet are gathered into groups
+merely share a passage hardly ever meet in it.  For lower thresholds, where neighbours may
+all be parted, single shingles are indexed instead.  Sets that meet are gathered into groups
 and compared there.  Two relations between sets save most comparisons:
 
 * lists are skipped by position: the front block of a set shows whether enough of it can
@@ -34,6 +35,8 @@ BLOCK_BYTES = 32 << 20
 REMEMBERED = 1_000_000
 #: A shingle in more than one of so many documents is frequent; there can be so many times a mean set's size of them.
 FREQUENT = 2000
+#: From this similarity in percent on, linked sets always have a pair of neighbours in common.
+PAIRED = 67
 #: Shingles counted together in a task.
 COUNTED = 4_000_000
 
@@ -139,13 +142,24 @@ def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
     return np.sort(often.column("shingle").to_numpy().view(np.uint64))
 
 
-def signatures(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document its set's size and digest, and the index keys of a set new to the task.
+def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set; two different sets that are similar enough have one in common.
 
     If two sets differ in D shingles, at most D of the gaps between neighbouring common
-    shingles hold one, so a clean gap comes early: within the first
-    ``2 * (1 - similarity) * size + 2`` shingles of either set.
+    shingles hold one.  Above a similarity of two thirds there are more than D gaps, so a clean
+    one comes early: within the first ``2 * (1 - similarity) * size + 2`` shingles of either set.
+    At any similarity, fewer than ``(1 - similarity) * size + 1`` shingles of a set are missing in
+    the other, so the first common one is among so many.
     """
+    n = len(shingles)
+    if percent < PAIRED:
+        return shingles[: (100 - percent) * n // 100 + 1]
+    front = shingles[: 2 * (100 - percent) * n // 100 + 2]
+    return mixed_pair(front[:-1], front[1:])
+
+
+def signatures(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """Per document its set's size and digest, and the index keys of a set new to the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -153,13 +167,11 @@ def signatures(documents: DataFrame, words: int, percent: int, frequent: np.ndar
             sizes, digests, keys = [], [], []
             for shingles in shingle_sets(batch.column("text"), words, frequent):
                 n, digest = len(shingles), set_digest(shingles)
-                front = shingles[: 2 * (100 - percent) * n // 100 + 2]
                 # A smaller set is linked with equal ones only.
-                if n * (100 - percent) < percent or digest in seen:
-                    front = shingles[:1]
+                indexed = n * (100 - percent) >= percent and digest not in seen
                 sizes.append(n)
                 digests.append(digest)
-                keys.append(mixed_pair(front[:-1], front[1:]).view(np.int64))
+                keys.append(index_keys(shingles if indexed else shingles[:0], percent).view(np.int64))
                 seen.add(digest)
             if len(seen) > REMEMBERED:
                 seen.clear()
@@ -202,10 +214,12 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """Per document: ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
     Documents are linked if the intersection of their shingle sets has at least ``percent``
-    percent of the shingles of their union.  Case is ignored for A-Z.  Null and blank texts
+    percent (1 to 100) of the shingles of their union.  Case is ignored for A-Z.  Null and blank texts
     have no shingles and are linked with nothing.  Sets are told apart by 64-bit hashes.
     Rows with a null id are linked only through equal sets of rows that have one.
     """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
     frequent = frequent_shingles(documents, words)
     found = written(signatures(documents, words, percent, frequent), "jaccard")
     keyed = found.select(F.explode("keys").alias("key"), "digest")

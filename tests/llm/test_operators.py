@@ -113,6 +113,13 @@ def test_similar_sets_form_components(documents, texts, words, percent):
     assert found == [(i, len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_similar_sets_without_common_neighbours(spark):
+    """Three of five words are shared, but no two that are neighbours in the order of hashes."""
+    a, b, c, d, e = sorted("abcde", key=lambda w: int(next(jaccard.shingle_sets(pa.array([w]), 1))[0]))
+    table = spark.createDataFrame([(1, f"{a} {b} {c} {e}"), (2, f"{a} {c} {d} {e}")], "doc_id long, text string")
+    assert rows(jaccard.similar_documents(table, words=1, percent=60), "doc_id", "component_id") == [(1, 1), (2, 1)]
+
+
 def test_similar_sets_of_no_documents(empty):
     assert jaccard.similar_documents(empty).count() == 0
 
