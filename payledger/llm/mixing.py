@@ -10,6 +10,8 @@ of cells, not the documents, goes through the repeated steps.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +35,26 @@ def count_words() -> Column:
     return F.when(text == "", 0).otherwise(F.length(text) - F.length(F.translate(text, " ", "")) + 1).cast("long")
 
 
-def flattened_targets(cells: DataFrame, flatten: float) -> DataFrame:
-    """Add target shares: for each margin the observed share to the power ``flatten``, scaled to add up to one."""
+def with_targets(cells: DataFrame, flatten: float, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Add target shares for each margin and leave out cells of which nothing is wanted.
+
+    Values without a share in ``targets`` divide what the others leave by their observed
+    shares to the power ``flatten``.
+    """
     for margin in MARGINS:
-        sizes = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("size"))
-        total = sizes.agg(F.sum("size")).first()[0] or 1.0
-        shares = sizes.select(F.col(margin).alias("value"), (F.col("size") / total).alias(f"{margin}_share"))
+        sizes = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("size"))
+        if margin in targets:
+            asked = targets[margin].groupBy(F.col(margin).alias("_value")).agg(F.sum("share").cast("double").alias("asked"))
+            least, total = asked.agg(F.min("asked"), F.sum("asked")).first()
+            if least is not None and (least < 0 or total > 1 + 1e-9):
+                raise ValueError(f"target shares of {margin} must not be negative or exceed 1 together")
+            sizes = sizes.join(asked, F.col("value").eqNullSafe(F.col("_value")), "left").drop("_value")
+        else:
+            sizes = sizes.withColumn("asked", F.lit(None).cast("double"))
+        taken, rest = sizes.agg(F.sum("asked"), F.sum(F.when(F.col("asked").isNull(), F.col("size")))).first()
+        left = max(0.0, 1 - (taken or 0.0)) if rest else 0.0
+        share = F.coalesce("asked", F.col("size") * (left / (rest or 1.0))) / ((taken or 0.0) + left or 1.0)
+        shares = sizes.select("value", share.alias(f"{margin}_share")).where(F.col(f"{margin}_share") > 1e-12)
         cells = cells.join(shares, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
     return cells
 
@@ -62,11 +78,11 @@ def rake(cells: DataFrame, tolerance: float = TOLERANCE, looks: int = 25) -> Dat
     return cells
 
 
-def sampling_rates(sized: DataFrame, flatten: float, keep: float) -> DataFrame:
+def sampling_rates(sized: DataFrame, flatten: float, keep: float, targets: Mapping[str, DataFrame] | None) -> DataFrame:
     """Per cell, its names with a leading underscore and ``_rate``: how often each of its tokens should be in the sample."""
-    cells = sized.where("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"))
-    raked = rake(flattened_targets(written(cells, "mixing"), flatten))
-    total = raked.agg(F.sum("tokens")).first()[0] or 0
+    cells = written(sized.where("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "mixing")
+    raked = rake(with_targets(cells, flatten, targets or {}))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
     return raked.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), (F.col("weight") * total * keep / F.col("tokens")).alias("_rate"))
 
 
@@ -80,10 +96,14 @@ def draw(seed: int, *of: str | Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1 << 40)) / F.lit(1 << 40)
 
 
-def mixed(documents: DataFrame, topic: Column | None = None, flatten: float = 0.5, keep: float = 0.5, seed: int = 0) -> DataFrame:
+def mixed(
+    documents: DataFrame, topic: Column | None = None, flatten: float = 0.5, keep: float = 0.5, seed: int = 0, targets: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Per document: its cell, ``n_tokens``, ``probability`` of being sampled, ``weight`` and ``sampled``.
 
-    ``flatten`` 1 keeps the observed shares and 0 asks for equal ones.  ``keep`` is the
+    ``targets`` may hold a table for each of source, lang and topic, with a column of that name
+    and ``share``, the part of all sampled tokens that a value should get.  The other values
+    divide the rest: ``flatten`` 1 keeps their observed shares and 0 asks for equal ones.  ``keep`` is the
     share of all tokens to sample.  A cell that is asked for more than it has is taken
     whole; ``weight`` says how often each of its tokens should count to meet the targets.
     Null sources, languages and topics are values of their own; documents without words
@@ -92,13 +112,15 @@ def mixed(documents: DataFrame, topic: Column | None = None, flatten: float = 0.
     """
     topic = topic_by_form() if topic is None else topic
     sized = written(documents.select("doc_id", "source", "lang", topic.alias("topic"), count_words().alias("n_tokens")), "mixing")
-    rate = F.when(F.col("n_tokens") > 0, F.col("_rate")).otherwise(0.0)
-    return sized.join(sampling_rates(sized, flatten, keep), in_cell(F.col("topic")), "left").select(
+    rate = F.when(F.col("n_tokens") > 0, F.coalesce("_rate", F.lit(0.0))).otherwise(0.0)
+    return sized.join(sampling_rates(sized, flatten, keep, targets), in_cell(F.col("topic")), "left").select(
         "doc_id", *MARGINS, "n_tokens", F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("weight"), (draw(seed, "doc_id") < rate).alias("sampled")
     )
 
 
-def mixture(documents: DataFrame, topic: Column | None = None, flatten: float = 0.5, keep: float = 0.5, seed: int = 0) -> DataFrame:
+def mixture(
+    documents: DataFrame, topic: Column | None = None, flatten: float = 0.5, keep: float = 0.5, seed: int = 0, targets: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """The sample itself: rows of ``documents``, with all their columns, whose tokens have the target shares.
 
     The options are those of ``mixed``.  Rows of a cell that is asked for more than it has
@@ -108,7 +130,7 @@ def mixture(documents: DataFrame, topic: Column | None = None, flatten: float =
     """
     topic = topic_by_form() if topic is None else topic
     sized = documents.select("source", "lang", topic.alias("topic"), count_words().alias("n_tokens"))
-    rated = documents.where(F.col("text").rlike(r"\S")).join(sampling_rates(sized, flatten, keep), in_cell(topic))
+    rated = documents.where(F.col("text").rlike(r"\S")).join(sampling_rates(sized, flatten, keep, targets), in_cell(topic))
     place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     copies = rated.withColumn("_copies", F.ceil(F.col("_rate") - draw(seed, "doc_id", "text", place)).cast("int"))
     repeated = copies.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))

@@ -203,6 +203,13 @@ def test_mixing_meets_the_targets(documents, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_mixing_takes_target_shares(spark, documents):
+    targets = {"source": spark.createDataFrame([("s0", 0.3), ("s1", 0.0), ("not there", 0.1)], "source string, share double")}
+    found = mixing.mixed(documents.fillna("en", "lang"), topic=F.lit("one"), keep=0.1, targets=targets).toPandas()
+    share = (found.n_tokens * found.probability * found.weight).groupby(found.source).sum()
+    assert np.allclose(share / share.sum(), [0.3, 0, 0.7], atol=0.01) and abs(share.sum() / found.n_tokens.sum() - 0.1) < 0.001
+
+
 def test_mixed_rows_have_the_target_shares(spark):
     """A source with 100 of 8,200 equally long texts is due a tenth of the sample: more than it has."""
     import corpus_pipeline
