@@ -1,9 +1,8 @@
 """Remove passages of words that occurred earlier in a corpus.
 
-Each document is factored against everything before it, in order of ``doc_id``: a factor is
-a run of words that an indexed block of earlier text holds.  Factors of the wanted length
-are duplicates; at a factor's ends, where the earlier text goes on differently, it is
-checked word by word how far the match reaches.
+Runs of words are found again by sampled anchors (see ``repeats``), and the first place of
+each, in order of ``doc_id``, stays.  Where a passage ends and texts go on differently, it is
+checked window by window how far the match reaches.
 """
 
 from __future__ import annotations
