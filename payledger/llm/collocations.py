@@ -6,7 +6,8 @@ a range, pointers to the suffixes are sorted by three-way quicksort, one word de
 equal to the pivot is a phrase and its size is the phrase's count.  Parts too small to hold a frequent phrase
 are abandoned at once.  A phrase cut by the edge of a range is counted in each part and summed up afterwards.
 
-A phrase with a rare word is rare itself, so suffixes end before the first rare word.
+A phrase with a rare word or pair of words is rare itself.  So words are counted first, then pairs of
+frequent words, and only suffixes of three or more words without a rare pair are sorted.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ from payledger.llm.text import read_table, slices, split_words, written
 WORDS = 5
 #: No phrase goes across one of these.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-#: Bits of the table that rules out rare words; words that share a bit are at worst kept needlessly.
+#: Bits of the tables that rule out rare words and pairs; what shares a bit with another is at worst kept needlessly.
 RARE_BITS = 1 << 25
-#: Suffixes sorted in one task.
-SORTED = 1_500_000
+#: Bytes of text handled at once, and suffixes sorted in one task.
+PART_BYTES = 4 << 20
+SORTED = 1_000_000
 
 
 class Words:
-    """The words of some texts in order, as codes, and the piece between breaks that each is in."""
+    """The words of some texts in order, as codes that sort like the words, and the piece between breaks that each is in."""
 
     def __init__(self, texts: pa.Array) -> None:
         change = np.arange(256, dtype=np.uint8)
@@ -43,7 +45,9 @@ class Words:
         change[list(BREAKS)] = 10
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], pc.fill_null(texts, "")), "\n")
         data = change[np.frombuffer(joined[0].as_buffer(), np.uint8)]
-        self.names, self.codes, _ = split_words(pa.StringArray.from_buffers(1, pa.array([0, len(data)], pa.int32()).buffers()[1], pa.py_buffer(data)))
+        names, codes, _ = split_words(pa.StringArray.from_buffers(1, pa.array([0, len(data)], pa.int32()).buffers()[1], pa.py_buffer(data)))
+        order = pc.sort_indices(names)
+        self.names, self.codes = names.take(order), np.argsort(order.to_numpy())[codes]
         space = (data == 32) | (data == 9) | (data == 10)
         first = ~space
         first[1:] &= space[:-1]
@@ -51,7 +55,7 @@ class Words:
 
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=PART_BYTES):
         for lang in batch.column("lang").unique():
             yield lang.as_py(), Words(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
 
@@ -67,53 +71,56 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def frequent_bits(words: DataFrame) -> np.ndarray:
-    """A table of ``RARE_BITS`` bits in which the bit of each of these words is set."""
-    bit = F.crc32(F.concat("lang", F.lit(" "), "phrase").cast("binary")) % RARE_BITS
+def frequent_bits(phrases: DataFrame) -> np.ndarray:
+    """A packed table of ``RARE_BITS`` bits in which the bit of each of these words or pairs is set."""
+    number = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), lambda all, word: all * 31 + F.crc32(F.concat("lang", F.lit(" "), word).cast("binary")))
+    bit = number % RARE_BITS
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    rows = words.groupBy((bit / 64).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
-    out = np.zeros(RARE_BITS // 64, np.int64)
+    rows = phrases.groupBy((bit / 64).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    out = np.zeros(RARE_BITS // 64, "<i8")
     out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
-    return np.unpackbits(out.astype("<i8").view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint8)
 
 
-def suffixes(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``lang``, ``suffix`` (two or more words, joined by spaces) and ``n``; equal suffixes are summed up within slices of text."""
-    packed = np.packbits(frequent)
+def suffixes(documents: DataFrame, common: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """``lang``, ``phrase`` (words joined by spaces) and ``a``; equal suffixes are summed up within slices of text.
 
-    def first_of(labels: np.ndarray, n: int) -> np.ndarray:
-        first = np.empty(n, np.int64)
-        first[labels[::-1]] = np.arange(len(labels) - 1, -1, -1)
-        return first
+    Without ``pairs``, suffixes are the pairs of common words.  With it, they have three words
+    or more, as far as each pair of neighbours is common.
+    """
+    shortest, longest = (2, 2) if pairs is None else (3, WORDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed).view(bool)
+        common_bits, pair_bits = (x if x is None else np.unpackbits(x, bitorder="little").view(bool) for x in (common, pairs))
         for lang, words in by_language(batches):
             begun = zlib.crc32(lang.encode() + b" ")
-            bits = np.fromiter((zlib.crc32(w.encode(), begun) for w in words.names.to_pylist()), np.int64, len(words.names))
-            good = known[bits % RARE_BITS][words.codes]
-            if not good.any():
-                continue
-            cut = np.flatnonzero(~good[1:] | ~good[:-1] | (words.piece[1:] != words.piece[:-1])) + 1
-            runs = np.diff(np.concatenate(([0], cut, [len(good)])))
+            numbers = np.fromiter((zlib.crc32(w.encode(), begun) for w in words.names.to_pylist()), np.int64, len(words.names))
+            good, number = common_bits[numbers % RARE_BITS][words.codes], numbers[words.codes]
+            linked = good[1:] & good[:-1] & (words.piece[1:] == words.piece[:-1])
+            if pair_bits is not None:
+                linked[linked] = pair_bits[(number[:-1][linked] * 31 + number[1:][linked]) % RARE_BITS]
+            runs = np.diff(np.concatenate(([0], np.flatnonzero(~linked) + 1, [len(good)])))
             left = np.repeat(np.cumsum(runs), runs) - np.arange(len(good))  # words up to the end of the run
-            at = np.flatnonzero(good & (left > 1))
-            size = np.minimum(left[at], WORDS)
-            codes = np.append(words.codes, np.zeros(WORDS, words.codes.dtype)).astype(np.int64) + 1
+            at = np.flatnonzero(left >= shortest)
+            if not len(at):
+                continue
+            size = np.minimum(left[at], longest)
+            codes = np.append(words.codes, np.zeros(longest, words.codes.dtype)).astype(np.int64) + 1
             labels, n = np.zeros(len(at), np.int64), 1
-            for k in range(WORDS):
-                labels, seen = pd.factorize(labels * (len(words.names) + 1) + np.where(size > k, codes[at + k], 0))
+            for k in range(longest):  # numbers that sort like the suffixes up to their next word
+                labels, seen = pd.factorize(labels * (len(words.names) + 1) + np.where(size > k, codes[at + k], 0), sort=True)
                 n = len(seen)
-            first = first_of(labels, n)
-            size = size[first]
-            lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(size))).astype(np.int32), words.names.take(pa.array(words.codes[ranges(at[first], size)])))
-            yield pa.record_batch([pa.repeat(lang, n), pc.binary_join(lists, " "), pa.array(np.bincount(labels, minlength=n))], ["lang", "suffix", "n"])
+            one = np.empty(n, np.int64)
+            one[labels] = np.arange(len(labels))
+            size = size[one]
+            lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(size))).astype(np.int32), words.names.take(pa.array(words.codes[ranges(at[one], size)])))
+            yield pa.record_batch([pa.repeat(lang, n), pc.binary_join(lists, " "), pa.array(np.bincount(labels, minlength=n))], ["lang", "phrase", "a"])
 
-    return documents.mapInArrow(run, "lang string, suffix string, n long")
+    return documents.mapInArrow(run, "lang string, phrase string, a long")
 
 
 def equal_parts(columns: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """Three-way quicksort of pointers to suffixes: each phrase with at least that weight.
+    """Three-way quicksort of pointers to suffixes: each phrase of three words or more with at least that weight.
 
     ``columns`` holds the words of all suffixes by depth, -1 behind the last.  A phrase is given as a suffix
     that begins with it, its number of words and its weight.
@@ -128,7 +135,7 @@ def equal_parts(columns: np.ndarray, weights: np.ndarray, least: int) -> Iterato
             total = int(weights[part].sum())
             if total < least or same and pivot < 0:
                 continue
-            if same and depth:
+            if same and depth > 1:
                 yield int(part[0]), depth + 1, total
             if not same or depth + 1 < WORDS:
                 parts.append((part, depth + same))
@@ -138,7 +145,7 @@ def edge_parts(edge: str, columns: np.ndarray, weights: np.ndarray, codes: dict[
     """The phrases that the end of a range may cut in two: those whose text begins the first or last suffix."""
     rows = np.arange(len(weights))
     for depth, word in enumerate(edge.split(" ")):
-        for code in (i for name, i in codes.items() if depth and word.startswith(name)):
+        for code in (i for name, i in codes.items() if depth > 1 and word.startswith(name)):
             part = rows[columns[depth][rows] == code]
             if len(part):
                 yield int(part[0]), depth + 1, int(weights[part].sum())
@@ -146,18 +153,18 @@ def edge_parts(edge: str, columns: np.ndarray, weights: np.ndarray, codes: dict[
 
 
 def count_phrases(rows: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` (two words or more) and ``a`` of all phrases that occur at least so often."""
+    """``lang``, ``phrase`` (three words or more) and ``a`` of all phrases that occur at least so often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches) or [pa.record_batch([pa.array([], t) for t in (pa.string(), pa.string(), pa.int64())], ["lang", "suffix", "n"])])
+        table = pa.Table.from_batches(list(batches) or [pa.record_batch([pa.array([], t) for t in (pa.string(), pa.string(), pa.int64())], ["lang", "phrase", "a"])])
         for lang in table.column("lang").unique():
             own = table.filter(pc.equal(table.column("lang"), lang))
-            texts, weights = own.column("suffix").combine_chunks(), own.column("n").to_numpy()
+            texts, weights = own.column("phrase").combine_chunks(), own.column("a").to_numpy()
             lists = pc.split_pattern(texts, " ")
             names = lists.flatten().dictionary_encode()
             begins, size = lists.offsets.to_numpy()[:-1], np.diff(lists.offsets.to_numpy())
             flat = np.append(names.indices.to_numpy(), np.zeros(WORDS, np.int32))
-            columns = np.array([np.where(size > k, flat[begins + k], -1) for k in range(WORDS)])
+            columns = np.array([np.where(size > k, flat[begins + k], -1) for k in range(WORDS)], np.int32)
             codes = {name: i for i, name in enumerate(names.dictionary.to_pylist())}
             found = list(equal_parts(columns, weights, least))
             for edge in pc.min_max(texts).as_py().values():
@@ -165,7 +172,7 @@ def count_phrases(rows: DataFrame, least: int) -> DataFrame:
             phrases = {" ".join(texts[at].as_py().split(" ")[:n]): total for at, n, total in found}
             yield pa.record_batch([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.string()), pa.array(phrases.values(), pa.int64())], ["lang", "phrase", "a"])
 
-    ranged = rows.repartitionByRange(-(-rows.count() // SORTED) or 1, "lang", "suffix")
+    ranged = rows.repartitionByRange(-(-rows.count() // SORTED) or 1, "lang", "phrase")
     counted = ranged.mapInArrow(run, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
     return counted.where(F.col("a") >= least)
 
@@ -207,7 +214,11 @@ def collocations(documents: DataFrame, least: int = 100, top: int = 2000) -> Dat
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = written(count_words(texts), "collocations")
     common = words.where(F.col("a") >= least)
-    phrases = written(count_phrases(written(suffixes(texts, frequent_bits(common)), "collocations"), least), "collocations")
+    common_bits = frequent_bits(common)
+    pairs = suffixes(texts, common_bits).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    pairs = written(pairs.where(F.col("a") >= least), "collocations")
+    longer = written(suffixes(texts, common_bits, frequent_bits(pairs)), "collocations")
+    phrases = written(pairs.unionByName(count_phrases(longer, least)), "collocations")
 
     split = phrases.withColumn("words", F.split("phrase", " "))
     found = scored(split, common, words.groupBy("lang").agg(F.sum("a").alias("n")))
