@@ -225,25 +225,28 @@ def touched_months(hits: DataFrame, changes: DataFrame) -> list[int]:
 def write_merged_payments(wh: Warehouse, changes: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     """Merge payment changes into the warehouse's fact, rewriting only the months they touch."""
     payments = wh.read("fact_payment")
-    last_id = largest(payments, "payment_id")
+    last_id = wh.highest_id("fact_payment")
     hits = payment_hits(payments, changes) if hits is None else hits
     if wh.current("fact_payment").get("parts") is None:
-        return wh.write(merge_payments(payments, changes, last_id, hits), "fact_payment")
+        return wh.write(merge_payments(payments, changes, last_id, hits), "fact_payment", last_id=last_id)
     months = touched_months(hits, changes)
     target = wh.read("fact_payment", months=months)
-    return wh.write(merge_payments(target, changes, last_id, hits), "fact_payment", months=months)
+    return wh.write(merge_payments(target, changes, last_id, hits), "fact_payment", months=months, last_id=last_id)
 
 
 def write_merged_fees(wh: Warehouse, resolved: DataFrame, hits: DataFrame | None = None) -> DataFrame:
-    """Merge resolved fee changes into the warehouse's fee fact, rewriting only the months they touch."""
+    """Merge resolved fee changes into the warehouse's fee fact, rewriting only the months they touch.
+
+    New ids follow the highest one ever given, so the id of a deleted fee never comes back.
+    """
     fees = wh.read("fact_fees")
-    last_id = largest(fees, "fee_id")
+    last_id = wh.highest_id("fact_fees")
     hits = fee_hits(fees, resolved) if hits is None else hits
     if wh.current("fact_fees").get("parts") is None:
-        return wh.write(merge_fees(fees, resolved, last_id, hits), "fact_fees")
+        return wh.write(merge_fees(fees, resolved, last_id, hits), "fact_fees", last_id=last_id)
     months = touched_months(hits, resolved)
     target = wh.read("fact_fees", months=months)
-    return wh.write(merge_fees(target, resolved, last_id, hits), "fact_fees", months=months)
+    return wh.write(merge_fees(target, resolved, last_id, hits), "fact_fees", months=months, last_id=last_id)
 
 
 def init_bookmarks(wh: Warehouse, default: dt.datetime | None = DEFAULT_MARK) -> None:
@@ -275,7 +278,7 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _payment_stats(hits: DataFrame, changes: DataFrame) -> dict:
+def payment_change_counts(hits: DataFrame, changes: DataFrame) -> dict:
     c = classify_payment_changes(hits, changes, None)
     r = c.agg(
         F.count(F.lit(1)).alias("changes"),
@@ -288,7 +291,7 @@ def _payment_stats(hits: DataFrame, changes: DataFrame) -> dict:
     return r.asDict()
 
 
-def _fee_stats(hits: DataFrame, resolved: DataFrame, rejected: DataFrame, changes: DataFrame) -> dict:
+def fee_change_counts(hits: DataFrame, resolved: DataFrame, rejected: DataFrame, changes: DataFrame) -> dict:
     c = classify_fee_changes(hits, resolved)
     live = ~F.col("is_deleted")
     r = c.agg(
@@ -313,6 +316,19 @@ def keep_rejects(wh: Warehouse, rejected: DataFrame) -> None:
     wh.append(rejected, "rejected_fee_changes")
 
 
+def drop_overtaken_rejects(wh: Warehouse, changes: DataFrame) -> None:
+    """Forget kept rejects older than a change of the same fee that is being loaded, or a retry would undo it."""
+    if not wh.exists("rejected_fee_changes"):
+        return
+    keys = ["payment_reference", "fee_type"]
+    kept = wh.read("rejected_fee_changes")
+    newer = changes.groupBy(*keys).agg(F.max("last_updated").alias("_newer"))
+    left = kept.join(newer, keys, "left").withColumn("_overtaken", F.coalesce(F.col("_newer") > F.col("last_updated"), F.lit(False)))
+    left = left.select(*REJECT_COLUMNS, "_overtaken").checkpoint(eager=True)
+    if not left.where("_overtaken").isEmpty():
+        wh.write(left.where("not _overtaken").drop("_overtaken"), "rejected_fee_changes")
+
+
 def retry_rejects(wh: Warehouse) -> DataFrame:
     """Resolve the kept fee rejects against the current payments, load those that now can be, keep the rest.
 
@@ -359,7 +375,7 @@ def incremental_load(
 
     payments = wh.read("fact_payment")
     p_hits = payment_hits(payments, p_changes)
-    p_stats = _payment_stats(p_hits, p_changes)
+    p_stats = payment_change_counts(p_hits, p_changes)
     if p_stats["changes"]:
         payments = write_merged_payments(wh, p_changes, p_hits)
 
@@ -367,9 +383,10 @@ def incremental_load(
     resolved = resolved.checkpoint(eager=True)
     rejected = rejected.checkpoint(eager=True)
     f_hits = fee_hits(wh.read("fact_fees"), resolved)
-    f_stats = _fee_stats(f_hits, resolved, rejected, f_changes)
+    f_stats = fee_change_counts(f_hits, resolved, rejected, f_changes)
     if f_stats["changes"]:
         write_merged_fees(wh, resolved, f_hits)
+        drop_overtaken_rejects(wh, f_changes)
         if f_stats["rejected"]:
             keep_rejects(wh, rejected)
 
@@ -429,6 +446,7 @@ def run_incremental_fee_load(spark: SparkSession, base: str) -> DataFrame:
     changes = fresh(t.stg_fees, DEFAULT_MARK).checkpoint(eager=True)
     resolved, rejected = resolve_fee_changes(changes, t.fact_payment)
     merged = write_merged_fees(wh, resolved.checkpoint(eager=True))
+    drop_overtaken_rejects(wh, changes)
     keep_rejects(wh, rejected)
     latest = changes.agg(F.max("last_updated")).first()[0] or DEFAULT_MARK
     wh.write(spark.createDataFrame([(FEES_BOOKMARK, latest)], BOOKMARK_SCHEMA), "etl_watermark")

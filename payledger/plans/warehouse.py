@@ -15,7 +15,7 @@ from payledger.functions.exprs import month_of
 from payledger.operators.ids import assign_sequential_ids
 from payledger.plans.merchants import derive_settlements
 from payledger.schema import FACTS, MONEY_TOTAL, STG_FEES, STG_PAYMENT, TableSpec
-from payledger.session import new_run_dir
+from payledger.session import kept_dir, new_run_dir
 from payledger.sources.intake import read_delivered
 from payledger.sources.store import Warehouse
 from payledger.sources.tables import Tables
@@ -37,6 +37,21 @@ def layout_facts(wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
+def files_of(table: DataFrame) -> str:
+    """Identifies the files behind a table as they are now: it changes whenever one is added, removed or replaced."""
+    one = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mixed = F.xxhash64(*one.columns).cast("decimal(38,0)")
+    count, total = one.agg(F.count(F.lit(1)), F.sum(mixed)).first()
+    return f"{count}:{total}"
+
+
+def keep_laid_out(wh: Warehouse, name: str, table: DataFrame) -> None:
+    """Lay ``table`` out by month, unless that was done before from the same files."""
+    state = files_of(table)
+    if not wh.exists(name) or wh.current(name)["made_from"] != state:
+        wh.write(table, name, made_from=state)
+
+
 def busiest_customer(payments: DataFrame) -> int:
     """The customer with the most payment rows (smallest id on ties); one value reaches the driver."""
     row = (
@@ -133,8 +148,8 @@ def run_layout_fact_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def run_customer_payment_lookup(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    wh = Warehouse(spark, new_run_dir(spark, "customer_payment_lookup"))
-    wh.write(t.fact_payment, "fact_payment")
+    wh = Warehouse(spark, kept_dir(spark, "layouts", base))
+    keep_laid_out(wh, "fact_payment", t.fact_payment)
     customer = busiest_customer(wh.read("fact_payment"))
     first, last = 20250101, 20250331
     # Only the month folders of the day range are opened at all.

@@ -130,6 +130,7 @@ DIM_CUSTOMER = TableSpec(
     ("customer_id",),
     foreign_keys=(ForeignKey("country_id", "dim_country", "country_id"),),
     day_keys=("created_date_id",),
+    month_from="created_date_id",
     defaults={"is_active": True},
 )
 
@@ -162,6 +163,7 @@ DIM_WALLET = TableSpec(
         ForeignKey("currency_id", "dim_currency", "currency_id"),
     ),
     day_keys=("opened_date_id",),
+    month_from="opened_date_id",
 )
 
 FACT_PAYMENT = TableSpec(
@@ -359,8 +361,9 @@ STG_FACT_ROWS = TableSpec(
     (),
 )
 
-# Every change of every payment, with the delivery that brought it.
+# Every change of every payment and of every fee, with the delivery that brought it.
 STG_PAYMENT_LOG = TableSpec("stg_payment_log", (_l("change_id"), _i("delivery_no"), *STG_PAYMENT.columns), ("change_id",))
+STG_FEES_LOG = TableSpec("stg_fees_log", (_l("change_id"), _i("delivery_no"), *STG_FEES.columns), ("change_id",))
 
 ETL_WATERMARK = TableSpec(
     "etl_watermark",
@@ -374,7 +377,7 @@ STAGING = (STG_PAYMENT, STG_FEES)
 LOADED = DIMENSIONS + FACTS
 CHECKED = LOADED + STAGING
 
-TABLES = {t.name: t for t in (DIM_DATE, DIM_PAYMENT_METHOD) + CHECKED + (DERIVED_SETTLEMENT, FACT_SETTLEMENT, STG_FACT_ROWS, STG_PAYMENT_LOG, ETL_WATERMARK)}
+TABLES = {t.name: t for t in (DIM_DATE, DIM_PAYMENT_METHOD) + CHECKED + (DERIVED_SETTLEMENT, FACT_SETTLEMENT, STG_FACT_ROWS, STG_PAYMENT_LOG, STG_FEES_LOG, ETL_WATERMARK)}
 
 # Payload columns a payment change overwrites, in the order of the fact.
 PAYMENT_PAYLOAD = (

@@ -28,6 +28,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/payledger/{label}/{uuid.uuid4().hex}"
 
 
+def kept_dir(spark: SparkSession, label: str, source: str) -> str:
+    """The folder below the shared folder in which every run keeps what it derives from ``source``."""
+    return f"{shared_dir(spark)}/payledger/{label}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

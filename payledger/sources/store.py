@@ -42,6 +42,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("by_month", T.BooleanType()),
         T.StructField("parts", T.MapType(T.IntegerType(), T.StringType())),
         T.StructField("added", T.MapType(T.StringType(), T.IntegerType())),
+        T.StructField("last_id", T.LongType()),
+        T.StructField("made_from", T.StringType()),
     ]
 )
 
@@ -124,8 +126,17 @@ class Warehouse:
         cols = spec.column_names + (["month"] if with_month and spec.month_from else [])
         return df.select(*cols)
 
-    def _commit(self, name: str, version: int, path: str, rows: int | None, by_month: bool, parts=None, added=None) -> None:
-        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month, parts, added)
+    def highest_id(self, name: str) -> int:
+        """The highest id ever given in ``name``, even if its row is gone."""
+        kept = (self.current(name) or {}).get("last_id") or 0
+        here = self.read(name).agg(F.max(TABLES[name].primary_key[0])).first()[0]
+        return max(kept, int(here or 0))
+
+    def _commit(
+        self, name: str, version: int, path: str, rows: int | None, by_month: bool, parts=None, added=None, last_id=None, made_from=None
+    ) -> None:
+        last_id = last_id or (self.current(name) or {}).get("last_id")
+        row = (name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), by_month, parts, added, last_id, made_from)
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._load_versions()[name] = dict(zip(MANIFEST_SCHEMA.names, row))
 
@@ -138,13 +149,17 @@ class Warehouse:
         version = 0 if current is None else current["version"] + 1
         self._commit(name, version, path, None, False)
 
-    def write(self, df: DataFrame, name: str, spec: TableSpec | None = None, months=None) -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, spec: TableSpec | None = None, months=None, last_id: int | None = None, made_from: str | None = None
+    ) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and commit it; returns the committed table.
 
         For a month-laid-out fact, ``months`` makes the write partial: ``df``
         is the complete new content of exactly those months (rows of other
         months are dropped), and every other month folder of the current
         version is carried into the new version unchanged, not rewritten.
+        ``last_id`` is the highest id ever given before this write, kept with the
+        table from then on; ``made_from`` identifies the data that ``df`` was made from.
         """
         spec = spec or TABLES.get(name)
         current = self.current(name)
@@ -159,7 +174,7 @@ class Warehouse:
             parts.update({m: p for p, m in written.items()})
             if months is not None:
                 added = {p: m for p, m in (current.get("added") or {}).items() if m not in months}
-        self._commit(name, version, path, None, by_month, parts, added)
+        self._commit(name, version, path, None, by_month, parts, added, last_id, made_from)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:

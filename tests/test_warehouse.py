@@ -48,3 +48,20 @@ def test_layout_reads_back_equal_to_its_input(spark, odd, scratch_dir):
         for month, path in wh.current(spec.name)["parts"].items():
             days = spark.read.parquet(path).select(spec.month_from).distinct().collect()
             assert all(d[0] // 100 == month for d in days)
+
+
+def test_lookup_reuses_the_layout_until_the_files_change(spark, small, scratch_dir):
+    from payledger.sources.store import Warehouse
+    from payledger.sources.tables import Tables
+
+    path = f"{scratch_dir}/payments.parquet"
+    Tables(spark, small).fact_payment.limit(50).write.parquet(path)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    versions = []
+    for rows in (0, 0, 7):
+        if rows:
+            Tables(spark, small).fact_payment.limit(rows).write.mode("append").parquet(path)
+        W.keep_laid_out(Warehouse(spark, wh.root), "fact_payment", spark.read.parquet(path))
+        versions.append(Warehouse(spark, wh.root).current("fact_payment")["version"])
+    assert versions == [1, 1, 2]
+    assert Warehouse(spark, wh.root).read("fact_payment").count() == 57
