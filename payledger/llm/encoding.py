@@ -14,8 +14,9 @@ from payledger.llm.text import Ragged, split_words
 
 #: A word and the ASCII punctuation behind its last letter or digit: no token spans the two.
 STEM_AND_TAIL = r"^(?P<stem>.*[\p{L}\p{N}])(?P<tail>[!-/:-@\[-`{-~]+)$"
-#: Marks the tokenizer's special tokens, which are recognised in the text as it stands.
-SPECIAL_MARK = "<|"
+#: Words encoded whole: those with the mark of special tokens, which are recognised in the text as it stands, and
+#: with the one letter that lower-casing ends in a combining dot, which joins the punctuation behind it.
+WHOLE = r"<\||\x{130}"
 
 WordEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -57,7 +58,7 @@ class TextEncoder:
         fresh = np.flatnonzero(rows < 0)
         if len(fresh):
             new = distinct.take(pa.array(fresh))
-            raw = pc.match_substring(new, SPECIAL_MARK)
+            raw = pc.match_substring_regex(new, WHOLE)
             lower = pc.if_else(raw, new, pc.ascii_lower(new))
             parts = pc.extract_regex(pc.if_else(raw, "", lower), STEM_AND_TAIL)
             whole = pc.is_null(parts)

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payledger.llm.text import read_table, written
 
@@ -90,5 +91,46 @@ def exact_duplicates(documents: DataFrame, prefer: tuple[str, ...] = ("doc_id",)
     )
 
 
+def without_white_space(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, r"[\t-\r ]+", "")
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """The rows that stay of ``documents``, with all their columns, by the rules of ``exact_duplicates``.
+
+    Rows travel once, through the sort that brings equal texts together.  Every row counts for itself, even if
+    ids are null or repeated.  An empty table stays empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+    plain = F.translate(text, WHITE_SPACE, "")
+    digest = F.unhex(F.sha2(plain.cast("binary"), 256))
+    keyed = documents.select(F.substring(plain, 1, HEAD).alias("head"), digest.alias("digest"), F.length(text).alias("length"), F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    order = ["head", "digest", F.desc("length"), F.asc_nulls_last("id")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, place, last, last_text = TaskContext.get().partitionId(), 0, None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            digests = pa.concat_arrays([pa.array([last], pa.binary()), batch.column("digest")])
+            new = pc.fill_null(pc.not_equal(digests[1:], digests[:-1]), True).to_numpy(zero_copy_only=False).copy()
+            texts = pa.concat_arrays([pa.array([last_text], pa.string()), batch.column("row").field("text")])
+            alike = np.flatnonzero(~new)  # compared in full, as digests might agree by chance
+            pairs = [without_white_space(pc.fill_null(texts.take(pa.array(alike + k)), "")) for k in range(2)]
+            new[alike] = pc.not_equal(*pairs).to_numpy(zero_copy_only=False)
+            last, last_text = digests[-1].as_py(), texts[-1].as_py()
+            kept = batch.filter(pa.array(new))
+            places = pa.array(np.arange(place, place + kept.num_rows))
+            place += kept.num_rows
+            yield pa.record_batch([pa.repeat(pa.scalar(shard, pa.int32()), kept.num_rows), places, kept.column("digest"), kept.column("row")], ["shard", "place", "digest", "row"])
+
+    kind = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("place", T.LongType()), keyed.schema["digest"], keyed.schema["row"]])
+    found = written(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, kind), "exact_dedup")
+    ends = found.groupBy("shard").agg(F.min_by("digest", "place").alias("first"), F.max_by("digest", "place").alias("last"))
+    before = F.lag("last").over(Window.orderBy("shard"))  # one row for each sorted range
+    goes_on = ends.select("shard", F.lit(0).cast("long").alias("place"), (F.col("first") == before).alias("again")).where("again")
+    return found.join(F.broadcast(goes_on), ["shard", "place"], "left_anti").select("row.*")
+
+
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"))

@@ -224,7 +224,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     found = written(signatures(documents, words, percent, frequent), "jaccard")
     keyed = found.select(F.explode("keys").alias("key"), "digest")
     met = keyed.repartition("key").sortWithinPartitions("key", "digest").mapInArrow(meetings, "src long, dst long")
-    groups = connected_components(met.distinct())
+    groups = connected_components(written(met.distinct(), "jaccard"))
 
     sets = found.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = sets.join(groups.select(F.col("node").alias("digest"), F.col("component").alias("of")), "digest")
@@ -245,7 +245,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     dealt = texts.mapInArrow(run, "digest long, of long, blocks int, shingles binary").select("digest", "of", "shingles", own.alias("own"), other)
     tasks = dealt.groupBy("of", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     links = tasks.applyInArrow(lambda group: compare(group, percent), "src long, dst long")
-    linked = connected_components(links)
+    linked = connected_components(written(links, "jaccard"))
 
     # One row for each set that has company; all other documents are components of their own.
     label = F.coalesce("component", "digest")

@@ -130,11 +130,12 @@ def mixture(
     """
     topic = topic_by_form() if topic is None else topic
     sized = documents.select("source", "lang", topic.alias("topic"), count_words().alias("n_tokens"))
-    rated = documents.where(F.col("text").rlike(r"\S")).join(sampling_rates(sized, flatten, keep, targets), in_cell(topic))
     place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    copies = rated.withColumn("_copies", F.ceil(F.col("_rate") - draw(seed, "doc_id", "text", place)).cast("int"))
-    repeated = copies.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-    return repeated.drop("_copy", "_copies", "_rate", *(f"_{m}" for m in MARGINS))
+    drawn = draw(seed, "doc_id", "text", place).alias("drawn")
+    rows = documents.where(F.col("text").rlike(r"\S")).select(F.struct("*").alias("row"), "source", "lang", topic.alias("topic"), drawn)
+    rated = rows.join(sampling_rates(sized, flatten, keep, targets), in_cell(F.col("topic")))
+    copies = F.array_repeat(F.lit(0), F.ceil(F.col("_rate") - F.col("drawn")).cast("int"))
+    return rated.select("row", F.explode(copies)).select("row.*")
 
 
 def run_source_mixing(spark: SparkSession, folder: str) -> DataFrame:

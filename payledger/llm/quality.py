@@ -22,9 +22,10 @@ from payledger.llm.text import read_table, slices, split_words
 #: Characters whose share of a line is a feature.
 CHARACTER_GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "!?", ".,;:", "|", "#$%&*+=<>^~\\/_{}[]@", "()'\"-", " \t")
 N_FEATURES = len(CHARACTER_GROUPS) + 6
-#: Labelled documents that training looks at, and the most lines one of them may have.
+#: Labelled documents that training looks at; longer ones are cut into runs of so many lines, of which it takes so many.
 TRAINING_DOCUMENTS = 4000
 TRAINING_LINES = 400
+TRAINING_RUNS = 6000
 #: Documents scored lower are rejected.
 GOOD = 0.7
 
@@ -142,22 +143,30 @@ def fit(features: np.ndarray, firsts: np.ndarray, labels: np.ndarray, rounds: in
 def train(documents: DataFrame, labels: DataFrame) -> LineModel:
     """Fit the model on at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out, and of several for one
+    document the lower counts.  Without any labelled document nothing is known to be bad, and every text scores 1.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    short = F.length("text") - F.length(F.translate("text", "\n", "")) < TRAINING_LINES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             features, _, firsts = line_features(batch.column("text"))
-            rows = pa.ListArray.from_arrays(pa.array(firsts * N_FEATURES, pa.int32()), pa.array(features.ravel()))
-            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), rows], ["doc_id", "label", "features"])
-
-    sample = documents.where(short).select("doc_id", "text").join(chosen, "doc_id")
-    rows = sample.select("doc_id", "label", "text").mapInArrow(run, "doc_id long, label int, features array<float>").toArrow().sort_by("doc_id")
+            runs = -(-np.diff(firsts) // TRAINING_LINES)
+            text = np.repeat(np.arange(len(runs)), runs)
+            part = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
+            starts = np.append(firsts[text] + part * TRAINING_LINES, firsts[-1]) * N_FEATURES
+            rows = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(features.ravel()))
+            ids, labelled = (batch.column(c).take(pa.array(text)) for c in ("doc_id", "label"))
+            yield pa.record_batch([ids, pa.array(part), labelled, rows], ["doc_id", "part", "label", "features"])
+
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text")
+    runs = sample.mapInArrow(run, "doc_id long, part long, label int, features array<float>")
+    rows = runs.orderBy(F.xxhash64("doc_id", "part"), "doc_id", "part").limit(TRAINING_RUNS).toArrow().sort_by([("doc_id", "ascending"), ("part", "ascending")])
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        always_good = np.zeros(3 * N_FEATURES)
+        always_good[N_FEATURES - 1] = 50
+        return LineModel(always_good, np.zeros((2, 2)))
     lists = rows.column("features").combine_chunks()
     firsts = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy()))) // N_FEATURES
     return fit(lists.flatten().to_numpy().reshape(-1, N_FEATURES), firsts, rows.column("label").to_numpy())
@@ -193,7 +202,10 @@ def train_on_the_rest(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def run_document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all documents with a model learnt from the labels that are not held out."""
+    """Score all documents with a model learnt from the labels that are not held out.
+
+    Every row is scored for itself, repeated ones alike; an empty table gives an empty result.
+    """
     documents = read_table(spark, folder, "documents")
     scored = score(documents, train_on_the_rest(spark, documents, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Where written() notes the folders it makes, if anybody wants to delete them later.
+_notes: ContextVar[list[str] | None] = ContextVar("notes", default=None)
+
+
+@contextmanager
+def noting(folders: list[str]) -> Iterator[None]:
+    """Meanwhile, add every folder made by ``written`` to ``folders``."""
+    before = _notes.set(folders)
+    try:
+        yield
+    finally:
+        _notes.reset(before)
+
+
+def delete_written(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders noted by ``noting`` and forget them; nothing may read from them any more."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while folders:
+        path = jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 #: Lets Spark delete a query's shuffle files as soon as the query has ended.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +49,8 @@ CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back; its shuffle files go."""
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+    if _notes.get() is not None:
+        _notes.get().append(path)
     before = spark.conf.get(CLEAN_SHUFFLES)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
