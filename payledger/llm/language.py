@@ -27,9 +27,11 @@ BEGIN = "▁"
 STRETCH = 32
 #: Factor for each letter that keeps the product of many probabilities away from 0.
 LIFT = 20.0
-#: Languages told apart at most (those with the most documents), and numbers held at once for them.
+#: Languages told apart at most, those with the most documents.
 LANGUAGES = 100
-HELD = 1 << 23
+#: Words cut into pieces at once, and scores of words remembered in a task.
+PART = 20_000
+HELD = 3_000_000
 #: Uses of a piece assumed in every language before any text is seen.
 SMOOTHING = 0.1
 UNKNOWN = "und"
@@ -148,61 +150,94 @@ class LanguageModel:
     common: np.ndarray
     chances: np.ndarray
 
+
+class Scorer:
+    """Scores texts and remembers their words, as most come again."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.known = np.zeros((0, len(self.model.languages) + 1))
+
     def of_words(self, words: pa.Array) -> np.ndarray:
-        """The logarithm of each word's probability in each language."""
-        names, out = words.to_pylist(), []
-        ends = np.cumsum([len(x) + 1 for x in names]) * len(self.languages)
-        start = 0
-        while start < len(names):
-            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + HELD, "right")))
-            out.append(Lattice(self.vocabulary, names[start:stop]).log_chances(self.chances, stop - start))
-            start = stop
-        return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
+        """The logarithm of each word's probability in each language, and whether it has a letter."""
+        if self.known.size > HELD:
+            self.forget()
+        names = words.to_pylist()
+        places = np.fromiter((self.places.get(x, -1) for x in names), np.int64, len(names))
+        fresh = np.flatnonzero(places < 0)
+        found = [self.known]
+        for i in range(0, len(fresh), PART):
+            part = letters_of(words.take(pa.array(fresh[i : i + PART]))).to_pylist()
+            scores = Lattice(self.model.vocabulary, part).log_chances(self.model.chances, len(part))
+            found.append(np.column_stack((scores, np.fromiter(map(bool, part), bool, len(part)))))
+        places[fresh] = len(self.known) + np.arange(len(fresh))
+        self.places.update((names[i], place) for i, place in zip(fresh.tolist(), places[fresh].tolist()))
+        self.known = np.concatenate(found)
+        return self.known[places]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if not self.model.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         distinct, codes, firsts = split_words(texts)
-        words = letters_of(distinct)
         text = np.repeat(np.arange(len(texts)), np.diff(firsts))
-        lettered = np.bincount(text, pc.not_equal(words, "").to_numpy(zero_copy_only=False)[codes], len(texts)) > 0
-        if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        scores = self.of_words(words)
-        sums = np.column_stack([np.bincount(text, column[codes], len(texts)) for column in scores.T]) + self.common
+        sums = np.column_stack([np.bincount(text, column[codes], len(texts)) for column in self.of_words(distinct).T])
+        lettered, sums = sums[:, -1] > 0, sums[:, :-1] + self.model.common
         chance = np.exp(sums - sums.max(1, keepdims=True))
-        best = chance.argmax(1)
-        names = [self.languages[i] if known else UNKNOWN for i, known in zip(best.tolist(), lettered.tolist())]
+        names = [self.model.languages[i] if known else UNKNOWN for i, known in zip(chance.argmax(1).tolist(), lettered.tolist())]
         return names, np.where(lettered, 1 / chance.sum(1), 0.0)
 
 
+def count_words(documents: DataFrame) -> DataFrame:
+    """``lang``, ``word`` (letters only, as in the vocabulary) and ``n``; the empty word counts the documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for lang in batch.column("lang").unique():
+                texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+                distinct, codes, _ = split_words(texts)
+                words = letters_of(distinct)
+                some = pc.not_equal(words, "")
+                words = pa.concat_arrays([words.filter(some), pa.array([""])])
+                counts = pa.array(np.append(np.bincount(codes, minlength=len(distinct))[some.to_numpy(zero_copy_only=False)], len(texts)))
+                yield pa.record_batch([pa.repeat(lang, len(words)), words, counts], ["lang", "word", "n"])
+
+    return documents.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def count_pieces(words: DataFrame, vocabulary: Vocabulary, lifted: np.ndarray) -> DataFrame:
+    """``lang``, ``piece`` and ``n``: how often each piece is used, in thousandths, if all pieces are equally likely."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lattice = Lattice(vocabulary, batch.column("word").to_pylist())
+            word = lattice.word[lattice.of_part]
+            uses = lattice.shares(lifted / len(vocabulary.sizes)) * batch.column("n").to_numpy()[word]
+            langs = batch.column("lang").dictionary_encode()
+            cells = langs.indices.to_numpy()[word].astype(np.int64) * len(lifted) + lattice.piece
+            sums = (np.bincount(cells, uses) * 1000).round().astype(np.int64)  # whole numbers add up alike in any order
+            some = np.flatnonzero(sums)
+            columns = [langs.dictionary.take(pa.array(some // len(lifted))), pa.array(some % len(lifted)), pa.array(sums[some])]
+            yield pa.record_batch(columns, ["lang", "piece", "n"])
+
+    return words.mapInArrow(run, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+
+
 def learn(documents: DataFrame, path: str | None = None) -> LanguageModel:
     """Learn from all ``documents``, which have ``lang`` and ``text``; rows without either are left out.
 
-    Only the sums for each language and piece reach the driver.
+    Only the sums for each language and piece reach the driver, for at most ``LANGUAGES`` languages.
     """
     vocabulary = read_vocabulary(path)
-    n = len(vocabulary.sizes)
     lifted = LIFT ** np.append(vocabulary.sizes, 1).astype(float)[:, None]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            distinct, codes, firsts = split_words(batch.column("text"))
-            lattice = Lattice(vocabulary, letters_of(distinct).to_pylist())
-            shares, word = lattice.shares(lifted / n), lattice.word[lattice.of_part]
-            langs = batch.column("lang").dictionary_encode()
-            lang = np.repeat(langs.indices.to_numpy(), np.diff(firsts))
-            texts = np.bincount(langs.indices.to_numpy())
-            for i, name in enumerate(langs.dictionary.to_pylist()):
-                uses = np.bincount(codes[lang == i], minlength=len(distinct))[word] * shares
-                sums = np.append(np.bincount(lattice.piece, uses, n + 1) * 1000, texts[i]).round().astype(np.int64)  # whole numbers add up alike in any order
-                some = np.flatnonzero(sums)
-                yield pa.record_batch([pa.repeat(name, len(some)), pa.array(some), pa.array(sums[some])], ["lang", "piece", "n"])
-
-    counted = documents.where("lang is not null and text is not null").select("lang", "text").mapInArrow(run, "lang string, piece long, n long")
-    counts = written(counted.groupBy("lang", "piece").agg(F.sum("n").alias("n")), "language")
-    texts = counts.where(F.col("piece") == n + 1).select("lang", F.col("n").alias("texts")).orderBy(F.desc("texts"), "lang").limit(LANGUAGES).toArrow().sort_by("lang")
+    words = written(count_words(documents.where("lang is not null and text is not null").select("lang", "text")), "language")
+    texts = words.where("word = ''").select("lang", F.col("n").alias("texts")).orderBy(F.desc("texts"), "lang").limit(LANGUAGES).toArrow().sort_by("lang")
     languages = texts.column("lang").to_pylist()
-    rows = counts.where(F.col("lang").isin(languages) & (F.col("piece") <= n)).toArrow()
-    uses = np.full((n + 1, len(languages)), SMOOTHING)
+    rows = count_pieces(words.where(F.col("lang").isin(languages) & (F.col("word") != "")), vocabulary, lifted).toArrow()
+    uses = np.full((len(lifted), len(languages)), SMOOTHING)
     uses[rows.column("piece").to_numpy(), np.searchsorted(np.array(languages), rows.column("lang").to_numpy().astype(str))] += rows.column("n").to_numpy() / 1000
     common = np.log(texts.column("texts").to_numpy() / max(1, pc.sum(texts.column("texts")).as_py() or 0))
     return LanguageModel(vocabulary, languages, common, uses / uses.sum(0) * lifted)
@@ -215,8 +250,9 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
         for batch in slices(batches):
-            names, scores = model.predict(batch.column("text"))
+            names, scores = scorer.predict(batch.column("text"))
             yield pa.record_batch([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
