@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm.encoding import TextEncoder, WordEncoder, tokenizer_file
-from payledger.llm.text import read_table, slices
+from payledger.llm.text import SMALL_SLICE, read_table, slices
 
 #: Stands for the mark of a word's end while a word is scanned; the byte alphabet has no such character.
 END = "\x00"
@@ -151,7 +151,7 @@ def encode_and_decode(documents: DataFrame, definition: str, encoder: type[WordE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_encoder, texts = TextEncoder(encoder(definition)), token_texts(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             ids, starts = text_encoder.encode(batch.column("text"))
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(np.diff(starts)), packed(ids, starts), decode(ids, starts, texts)],

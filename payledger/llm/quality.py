@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.llm.text import read_table, slices, split_words
+from payledger.llm.text import SMALL_SLICE, read_table, slices, split_words
 
 #: Characters whose share of a line is a feature.
 CHARACTER_GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "!?", ".,;:", "|", "#$%&*+=<>^~\\/_{}[]@", "()'\"-", " \t")
@@ -150,7 +150,7 @@ def train(documents: DataFrame, labels: DataFrame) -> LineModel:
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             features, _, firsts = line_features(batch.column("text"))
             runs = -(-np.diff(firsts) // TRAINING_LINES)
             text = np.repeat(np.arange(len(runs)), runs)
@@ -176,7 +176,7 @@ def score(documents: DataFrame, model: LineModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every whole text; null is an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             yield pa.record_batch([batch.column("doc_id"), pa.array(model.quality(batch.column("text")))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
@@ -186,7 +186,7 @@ def good_documents(documents: DataFrame, model: LineModel, least: float = GOOD)
     """The rows, with all their columns, whose text scores at least ``least``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             yield batch.filter(pa.array(model.quality(batch.column("text")) >= least))
 
     return documents.mapInArrow(run, documents.schema)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from payledger.session import new_run_dir
 
 SLICE_BYTES = 8 << 20
+#: The same for work that keeps many numbers for each letter or word.
+SMALL_SLICE = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
