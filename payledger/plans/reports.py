@@ -154,7 +154,3 @@ def run_decline_reasons(spark: SparkSession, base: str) -> DataFrame:
 def run_dispute_rate_by_merchant(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return dispute_rate_by_merchant(t.fact_payment, t.dim_merchant, t.fact_dispute)
-
-
-# Reference SQL (DuckDB) stating what each report returns, used as a test oracle.
-# Rates use integer arithmetic for exact half-up rounding to four places.
