@@ -100,16 +100,13 @@ def classify_payment_changes(target: DataFrame, changes: DataFrame, mark: dt.dat
     return c.withColumn("outcome", outcome)
 
 
-def merge_payments(target: DataFrame, changes: DataFrame, last_id: int, hits: DataFrame | None = None) -> DataFrame:
-    """Upsert fresh payment changes into the fact by business reference.
+def overwrite_payments(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Payments with the values of the change of their reference, if there is one.
 
-    Matched live changes overwrite the ten payload columns (a null reason
-    replaces a stored one) and clear ``is_deleted``; matched tombstones
-    overwrite the payload too, then force status 'reversed' and set
-    ``is_deleted``.  Unmatched live changes are inserted with ids
-    ``last_id + rank by reference``; unmatched tombstones are ignored.  A null
-    target reference never matches.  Untouched rows keep every value.  ``hits``
-    are the target's rows with a changed reference, if already looked up.
+    Live changes overwrite the ten payload columns (a null reason replaces a
+    stored one) and clear ``is_deleted``; tombstones overwrite the payload too,
+    then force status 'reversed' and set ``is_deleted``.  A null target reference
+    never matches.  Untouched rows keep every value.
     """
     ch = changes.select(
         F.col("payment_reference").alias("reference"),
@@ -131,19 +128,29 @@ def merge_payments(target: DataFrame, changes: DataFrame, last_id: int, hits: Da
             cols.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    kept = updated.select(*cols)
+    return updated.select(*cols)
 
-    matched_refs = restrict((target if hits is None else hits).select("reference"), ch, "reference")
-    new_rows = changes.where(~F.col("is_deleted")).join(
-        matched_refs.withColumnRenamed("reference", "payment_reference"), "payment_reference", "left_anti"
-    )
-    inserted = assign_sequential_ids(new_rows, ["payment_reference"], "payment_id", last_id).select(
-        "payment_id",
-        *PAYMENT_PAYLOAD,
-        F.col("payment_reference").alias("reference"),
-        F.lit(False).alias("is_deleted"),
-    )
-    return kept.unionByName(inserted.select(*FACT_PAYMENT.column_names))
+
+def new_payments(changes: DataFrame) -> DataFrame:
+    """Fact rows for changes that already have a ``payment_id``."""
+    return changes.select(
+        "payment_id", *PAYMENT_PAYLOAD, F.col("payment_reference").alias("reference"), F.lit(False).alias("is_deleted")
+    ).select(*FACT_PAYMENT.column_names)
+
+
+def merge_payments(target: DataFrame, changes: DataFrame, last_id: int, hits: DataFrame | None = None) -> DataFrame:
+    """Upsert fresh payment changes into the fact by business reference.
+
+    Matched changes overwrite their payment (``overwrite_payments``).  Unmatched
+    live changes are inserted with ids ``last_id + rank by reference``; unmatched
+    tombstones are ignored.  ``hits`` are the target's rows with a changed
+    reference, if already looked up.
+    """
+    references = (target if hits is None else hits).select(F.col("reference").alias("payment_reference"))
+    matched = restrict(references, changes, "payment_reference")
+    new_rows = changes.where(~F.col("is_deleted")).join(matched, "payment_reference", "left_anti")
+    inserted = assign_sequential_ids(new_rows, ["payment_reference"], "payment_id", last_id)
+    return overwrite_payments(target, changes).unionByName(new_payments(inserted))
 
 
 def new_payment_ids(target: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
@@ -198,15 +205,8 @@ def classify_fee_changes(target: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int, hits: DataFrame | None = None) -> DataFrame:
-    """Upsert resolved fee changes on (payment_id, fee_type); tombstones remove every match.
-
-    Matched live changes set ``date_id`` and ``fee_amount`` on every matching
-    row (the key is not unique in the fact); unmatched live changes are
-    inserted with ids ``last_id + rank by (payment_id, fee_type)``; unmatched
-    tombstones are ignored.  ``hits`` are the target's rows with a changed key,
-    if already looked up.
-    """
+def overwrite_fees(target: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Fees with day and amount of the change of their payment and fee type; tombstones remove every match."""
     rc = resolved.select(
         "payment_id",
         "fee_type",
@@ -216,7 +216,7 @@ def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int, hits: DataF
         F.lit(True).alias("_hit"),
     )
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    kept = (
+    return (
         target.join(rc, ["payment_id", "fee_type"], "left")
         .where(~(hit & F.col("_new_deleted")))
         .select(
@@ -227,9 +227,19 @@ def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int, hits: DataF
             F.when(hit, F.col("_new_fee_amount")).otherwise(F.col("fee_amount")).alias("fee_amount"),
         )
     )
-    matched = restrict((target if hits is None else hits).select("payment_id", "fee_type"), rc, ["payment_id", "fee_type"])
-    new_rows = resolved.where(~F.col("is_deleted")).join(matched, ["payment_id", "fee_type"], "left_anti")
-    inserted = assign_sequential_ids(
-        new_rows.select("payment_id", "fee_type", "date_id", "fee_amount"), ["payment_id", "fee_type"], "fee_id", last_id
-    )
-    return kept.unionByName(inserted.select(*FACT_FEES.column_names))
+
+
+def merge_fees(target: DataFrame, resolved: DataFrame, last_id: int, hits: DataFrame | None = None) -> DataFrame:
+    """Upsert resolved fee changes on (payment_id, fee_type); tombstones remove every match.
+
+    Matched live changes set ``date_id`` and ``fee_amount`` on every matching
+    row (the key is not unique in the fact); unmatched live changes are
+    inserted with ids ``last_id + rank by (payment_id, fee_type)``; unmatched
+    tombstones are ignored.  ``hits`` are the target's rows with a changed key,
+    if already looked up.
+    """
+    keys = ["payment_id", "fee_type"]
+    matched = restrict((target if hits is None else hits).select(*keys), resolved, keys)
+    new_rows = resolved.where(~F.col("is_deleted")).join(matched, keys, "left_anti")
+    inserted = assign_sequential_ids(new_rows.select(*keys, "date_id", "fee_amount"), keys, "fee_id", last_id)
+    return overwrite_fees(target, resolved).unionByName(inserted.select(*FACT_FEES.column_names))
