@@ -12,7 +12,7 @@ from payledger.session import local_session
 TABLE_NAMES = (
     "dim_country dim_currency dim_customer dim_merchant dim_wallet fact_payment fact_fees "
     "fact_dispute fact_transfer fact_wallet_balance_daily stg_payment stg_fees "
-    "fact_settlement stg_fact_rows stg_payment_log"
+    "fact_settlement stg_fact_rows stg_payment_log stg_fees_log"
 ).split()
 
 
