@@ -24,15 +24,17 @@ WORD_START = "▁"
 
 
 def piece_scores(path: str | None = None) -> dict[str, float]:
-    """Log-probability of each piece of a vocabulary ordered by frequency.
+    """Log-probability of each piece of the vocabulary at ``path`` (by default piece_bpe_32k.model in $TOKENIZER_DIR).
 
-    The vocabulary at ``path`` (by default piece_bpe_32k.model in $TOKENIZER_DIR) gives
-    pieces by rank only; Zipf's law turns the rank into a probability.
+    A unigram model brings its own.  A vocabulary made by merging pairs gives the pieces' ranks only, as whole
+    numbers; there Zipf's law turns the rank into a probability.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    if not all(model.get_score(i).is_integer() for i in pieces):
+        return {model.id_to_piece(i): model.get_score(i) for i in pieces}
     pieces.sort(key=model.get_score, reverse=True)
     total = math.log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
     return {model.id_to_piece(i): -math.log(rank) - total for rank, i in enumerate(pieces, 1)}
@@ -92,4 +94,5 @@ def token_counts(documents: DataFrame, scores: dict[str, float]) -> DataFrame:
 
 
 def run_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Count the tokens of all documents under the vocabulary file ``vocabulary``."""
     return token_counts(read_table(spark, folder, "documents"), piece_scores(vocabulary))

@@ -181,7 +181,33 @@ def test_shared_prefixes_give_the_best_segmentation(documents, texts):
     assert rows(token_counts.token_counts(documents, scores), "doc_id", "n_words", "n_tokens") == expected
 
 
-def test_top_products_with_ties_and_bad_vectors(spark):
+def test_counts_equal_those_of_a_unigram_model(spark, scratch_dir):
+    """The model is made up for the test: all letters and some longer pieces, with scores of no meaning."""
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+    pick = random.Random(5)
+    letters = "▁abcdé"
+    longer = {"".join(pick.choices(letters[1:], k=pick.randint(2, 4))) for _ in range(40)}
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.normalizer_spec.name = "identity"
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for piece in [*letters, *sorted(longer), *sorted("▁" + x for x in longer)[::2]]:
+        model.pieces.add(piece=piece, score=-pick.uniform(2, 6) * len(piece) ** 0.5)
+    path = f"{scratch_dir}/unigram.model"
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    texts = [" ".join("".join(pick.choices(letters[1:], k=pick.randint(1, 12))) for _ in range(pick.randint(0, 30))) for _ in range(50)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = SentencePieceProcessor(model_file=path)
+    expected = [(i, len(t.split()), len(library.encode(t))) for i, t in enumerate(texts)]
+    assert rows(token_counts.token_counts(table, token_counts.piece_scores(path)), "doc_id", "n_words", "n_tokens") == expected
+
+
+@pytest.mark.parametrize("blocks", [(16_384, 8_192), (50, 30)], ids=["one block", "many blocks"])
+def test_top_products_with_ties_and_bad_vectors(spark, monkeypatch, blocks):
+    monkeypatch.setattr(topk, "CANDIDATES", blocks[0])
+    monkeypatch.setattr(topk, "QUERIES", blocks[1])
     pick = np.random.default_rng(1)
     vectors = [[float(x) for x in pick.integers(-3, 4, 6) / 4] for _ in range(300)] + [None, [1.0, None], [math.nan] * 6, [0.0] * 6]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
