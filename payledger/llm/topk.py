@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from payledger.llm.text import read_table
 
-#: Vectors in a block of candidates, and queries that one task answers over it.
+#: Vectors in a block of candidates, and queries that one task answers over it.  Each block is copied and
+#: sorted anew for every group of queries, so groups are as large as memory easily allows.
 CANDIDATES = 16_384
-QUERIES = 256
+QUERIES = 8_192
 #: Depth of the first step into the lists; each step doubles it.
 FIRST_DEPTH = 16
 
