@@ -17,6 +17,7 @@ from payledger.functions.exprs import APPROVED, count_rate, day_of, status_is
 from payledger.schema import FACT_PAYMENT, MONEY_TOTAL, STG_PAYMENT, TableSpec
 from payledger.session import new_run_dir
 from payledger.sources.store import Warehouse
+from payledger.sources.tables import stream_files
 
 
 def _stream(spark: SparkSession, folder: str, spec: TableSpec, file_glob: str | None) -> DataFrame:
@@ -42,7 +43,7 @@ def _publish_complete(agg: DataFrame, wh: Warehouse, table: str, checkpoint: str
 
 def stream_approval_rate_by_day(wh: Warehouse, folder: str, checkpoint: str, file_glob: str | None = None) -> DataFrame:
     """Daily approval rate maintained from a stream of appended payment rows."""
-    payments = _stream(wh.spark, folder, FACT_PAYMENT, file_glob)
+    payments = stream_files(wh.spark, folder, FACT_PAYMENT, file_glob)
     per_day = payments.groupBy("date_id").agg(
         F.count_if(status_is(APPROVED)).alias("approved_cnt"), F.count(F.lit(1)).alias("total_cnt")
     )

@@ -93,3 +93,15 @@ def test_stream_keeps_the_same_rejects_as_the_batch_job(spark, small):
     SL.stream_payment_changes(wh, small, f"{wh.root}/_p", "stg_payment.parquet")
     SL.stream_fee_changes(wh, small, f"{wh.root}/_f", "stg_fees.parquet")
     assert_same(wh.read("rejected_fee_changes"), duck(small), I.REJECTED_FEE_CHANGES_SQL)
+
+
+def in_folders(spark, base, to, *names):
+    """Copies of tables written as folders of several files."""
+    for name in names:
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{to}/{name}.parquet")
+    return to
+
+
+def test_stream_approval_rate_reads_a_table_of_many_files(spark, small, scratch_dir):
+    base = in_folders(spark, small, scratch_dir, "fact_payment")
+    assert SR.run_stream_approval_rate_by_day(spark, base).collect() == R.run_approval_rate_by_day(spark, small).collect()
