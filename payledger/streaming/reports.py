@@ -14,19 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions.exprs import APPROVED, count_rate, day_of, status_is
-from payledger.schema import FACT_PAYMENT, MONEY_TOTAL, STG_PAYMENT, TableSpec
+from payledger.schema import FACT_PAYMENT, MONEY_TOTAL, STG_PAYMENT
 from payledger.session import new_run_dir
 from payledger.sources.store import Warehouse
 from payledger.sources.tables import stream_files
 
 
-def _stream(spark: SparkSession, folder: str, spec: TableSpec, file_glob: str | None) -> DataFrame:
-    reader = spark.readStream.schema(spec.schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
-
-
 def _publish_complete(agg: DataFrame, wh: Warehouse, table: str, checkpoint: str) -> None:
     def publish(batch: DataFrame, epoch_id: int) -> None:
         wh.write(batch, table, spec=None)
@@ -68,7 +61,7 @@ def stream_change_counts_hourly(wh: Warehouse, folder: str, checkpoint: str, fil
     state row per (hour, merchant); the hour's distinct merchants are the
     number of its state rows.
     """
-    changes = _stream(wh.spark, folder, STG_PAYMENT, file_glob)
+    changes = stream_files(wh.spark, folder, STG_PAYMENT, file_glob)
     per_merchant = changes.groupBy(F.window("last_updated", "1 hour").alias("w"), "merchant_id").agg(
         F.count_if(~F.col("is_deleted")).alias("live"),
         F.count_if(F.col("is_deleted")).alias("tombstones"),

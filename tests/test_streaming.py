@@ -105,3 +105,8 @@ def in_folders(spark, base, to, *names):
 def test_stream_approval_rate_reads_a_table_of_many_files(spark, small, scratch_dir):
     base = in_folders(spark, small, scratch_dir, "fact_payment")
     assert SR.run_stream_approval_rate_by_day(spark, base).collect() == R.run_approval_rate_by_day(spark, small).collect()
+
+
+def test_stream_change_counts_read_a_table_of_many_files(spark, small, scratch_dir):
+    base = in_folders(spark, small, scratch_dir, "stg_payment")
+    assert_same(SR.run_stream_change_counts_hourly(spark, base), duck(small), SR.STREAM_CHANGE_COUNTS_HOURLY_SQL)
