@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from payledger.functions.exprs import REVERSED
 from payledger.schema import PAYMENT_PAYLOAD, STG_PAYMENT_LOG
 from payledger.session import new_run_dir
+from payledger.sources.tables import stream_files
 
 STATE = [*PAYMENT_PAYLOAD, "is_deleted"]
 
@@ -50,7 +51,7 @@ def payment_versions(changes: DataFrame) -> DataFrame:
 
 def stream_payment_history(spark: SparkSession, folder: str, landed: str, checkpoint: str, file_glob: str = "*.parquet") -> DataFrame:
     """Land the change files of ``folder`` not yet seen in ``landed`` and return the whole history."""
-    stream = spark.readStream.schema(STG_PAYMENT_LOG.schema).option("pathGlobFilter", file_glob).parquet(folder)
+    stream = stream_files(spark, folder, STG_PAYMENT_LOG, file_glob)
     query = (
         stream.writeStream.format("parquet")
         .option("path", landed)

@@ -36,14 +36,12 @@ from payledger.plans.incremental import (
 from payledger.schema import FEES_BOOKMARK, PAYMENT_BOOKMARK, STG_FEES, STG_PAYMENT, TableSpec
 from payledger.session import ensure_checkpoint_dir
 from payledger.sources.store import Warehouse
+from payledger.sources.tables import stream_files
 
 
 def change_stream(wh: Warehouse, folder: str, spec: TableSpec, file_glob: str | None = None) -> DataFrame:
-    """A file stream of change rows with the declared schema (files matching ``file_glob`` in ``folder``)."""
-    reader = wh.spark.readStream.schema(spec.schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    """A file stream of change rows with the declared schema (files, or folders of files, matching ``file_glob`` in ``folder``)."""
+    return stream_files(wh.spark, folder, spec, file_glob)
 
 
 def not_overtaken(wh: Warehouse, changes: DataFrame, keys: list[str], table: str) -> DataFrame:

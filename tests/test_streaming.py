@@ -8,6 +8,8 @@ from payledger.plans import incremental as I
 from payledger.plans import reports as R
 from payledger.streaming import loads as SL
 from payledger.streaming import reports as SR
+from payledger.streaming.history import run_stream_payment_history
+from payledger.streaming.net import STREAM_MERCHANT_NET_SQL, run_stream_merchant_net
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -110,3 +112,10 @@ def test_stream_approval_rate_reads_a_table_of_many_files(spark, small, scratch_
 def test_stream_change_counts_read_a_table_of_many_files(spark, small, scratch_dir):
     base = in_folders(spark, small, scratch_dir, "stg_payment")
     assert_same(SR.run_stream_change_counts_hourly(spark, base), duck(small), SR.STREAM_CHANGE_COUNTS_HOURLY_SQL)
+
+
+def test_change_streams_read_tables_of_many_files(spark, small, scratch_dir):
+    base = in_folders(spark, small, scratch_dir, "stg_payment", "stg_payment_log", "stg_fees_log", "fact_payment")
+    assert_same(run_stream_merchant_net(spark, base), duck(small), STREAM_MERCHANT_NET_SQL)
+    for run in (run_stream_payment_history, SL.run_stream_payment_changes):
+        assert sorted(rows_of_spark(run(spark, base)), key=repr) == sorted(rows_of_spark(run(spark, small)), key=repr)
