@@ -10,7 +10,7 @@ on the map side and never lands whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payledger.functions.exprs import (
@@ -228,23 +228,28 @@ def status_mix_by_method(payments: DataFrame) -> DataFrame:
     )
 
 
-def derive_settlements(payments: DataFrame, fees: DataFrame) -> DataFrame:
+def derive_settlements(payments: DataFrame, fees: DataFrame, beside: DataFrame | None = None, *sums: Column) -> DataFrame:
     """Merchant payouts per merchant, payment day and currency from settled payments.
 
     Settled means exactly 'approved' and not soft-deleted; refunds count as
     ordinary amounts.  Fees count once per fee row of a settled payment,
     whatever the fee's own day.  ``settlement_id`` is assigned afterwards.
+
+    ``sums`` are taken over the rows of ``beside`` that have the same key, in
+    the same grouping.  Keys found only there have a ``payment_count`` of 0.
     """
-    out = (
+    settled = (
         payments.where(status_is(APPROVED) & ~F.col("is_deleted"))
         .select("payment_id", "merchant_id", "date_id", "currency_id", "amount")
         .join(fees_per_payment(fees), "payment_id", "left")
-        .groupBy("merchant_id", "date_id", "currency_id")
-        .agg(
-            F.count(F.lit(1)).alias("payment_count"),
-            money_sum("amount").alias("gross_amount"),
-            money_sum("fee_sum").alias("total_fees"),
-        )
+        .select("merchant_id", "date_id", "currency_id", "amount", "fee_sum", F.lit(1).alias("_settled"))
+    )
+    rows = settled if beside is None else settled.unionByName(beside, allowMissingColumns=True)
+    out = rows.groupBy("merchant_id", "date_id", "currency_id").agg(
+        F.count("_settled").alias("payment_count"),
+        money_sum("amount").alias("gross_amount"),
+        money_sum("fee_sum").alias("total_fees"),
+        *sums,
     )
     return out.withColumn("net_amount", (F.col("gross_amount") - F.col("total_fees")).cast(MONEY_TOTAL))
 

@@ -8,6 +8,7 @@ from payledger.plans import incremental as I
 from payledger.plans import reports as R
 from payledger.plans import risk as K
 from payledger.plans import warehouse as W
+from payledger.plans.settlements import run_settlement_breaks
 from payledger.sources.tables import Tables
 
 
@@ -47,3 +48,9 @@ def test_streaks_use_no_window_per_customer(spark, small):
     assert "MapInPandas" not in plan  # materialised before the plan returned
     assert not re.search(r"Window \[.*\], \[customer_id", plan)
     assert not re.search(r"windowspecdefinition\(customer_id", plan)
+
+
+def test_settlement_breaks_hold_each_key_once(spark, small):
+    """Both sides are dealt by key and summed together, so a task's memory holds one table of keys."""
+    plan = run_settlement_breaks(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(merchant_id") == 1
