@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payledger.llm.repeats import ranges
-from payledger.llm.text import read_table, slices, split_words, written
+from payledger.llm.text import bit_table, read_table, slices, split_words, written
 
 #: Words of the longest phrase.
 WORDS = 5
@@ -74,12 +74,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 def frequent_bits(phrases: DataFrame) -> np.ndarray:
     """A packed table of ``RARE_BITS`` bits in which the bit of each of these words or pairs is set."""
     number = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), lambda all, word: all * 31 + F.crc32(F.concat("lang", F.lit(" "), word).cast("binary")))
-    bit = number % RARE_BITS
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    rows = phrases.groupBy((bit / 64).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
-    out = np.zeros(RARE_BITS // 64, "<i8")
-    out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
-    return out.view(np.uint8)
+    return bit_table(phrases, number, RARE_BITS)
 
 
 def suffixes(documents: DataFrame, common: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:

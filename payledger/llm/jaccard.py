@@ -18,6 +18,7 @@ Equal sets are one node from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm.hashing import mixed_pair, window_hashes, word_hashes
-from payledger.llm.text import read_table, slices, split_words, written
+from payledger.llm.text import bit_table, read_table, slices, split_words, written
 from payledger.operators.graph import connected_components
 
 #: Bytes of sets compared in one task; a larger group is compared block by block.
@@ -37,6 +38,8 @@ REMEMBERED = 1_000_000
 FREQUENT = 2000
 #: From this similarity in percent on, linked sets always have a pair of neighbours in common.
 PAIRED = 67
+#: Bits of the table that rules out documents without company; one that shares a bit with another is at worst read needlessly.
+ID_BITS = 1 << 25
 #: Shingles counted together in a task.
 COUNTED = 4_000_000
 
@@ -202,6 +205,39 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(met[:, 0]), pa.array(met[:, 1])], ["src", "dst"])
 
 
+def sets_of(documents: DataFrame, members: DataFrame, words: int, frequent: np.ndarray) -> DataFrame:
+    """The members, each with its set.  Texts are not shuffled, only the sets of documents that may be members."""
+    table = bit_table(members, F.col("doc_id"), ID_BITS)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column("doc_id")))
+            bit = batch.column("doc_id").to_numpy() % ID_BITS
+            yield batch.filter(pa.array((table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(possible(batches)):
+            sets = list(shingle_sets(batch.column("text"), words, frequent))
+            digests, found = pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.record_batch([batch.column("doc_id"), digests, found], ["doc_id", "digest", "shingles"])
+
+    sets = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, digest long, shingles binary")
+    # Merged at every size: members grow with the documents, so they are never broadcast.  Another text may have the same id.
+    return sets.join(members.select("doc_id", "digest", "of", "blocks").hint("merge"), ["doc_id", "digest"])
+
+
+def beside(sets: DataFrame, apart: int) -> DataFrame:
+    """Deal out each pair of blocks of a group that are ``apart`` steps from each other, going round, as one ``pair``.
+
+    With steps up to half the number of blocks, every two blocks meet once, and no step copies a set more than twice.
+    """
+    own = F.pmod("digest", "blocks").cast("int")
+    pairs = F.explode(F.array_distinct(F.array(own, F.pmod(own - apart, "blocks")))).alias("pair")
+    dealt = sets.where(F.col("blocks") >= 2 * apart).select("of", "blocks", "digest", "shingles", pairs)
+    # Halfway round, both blocks of a pair would begin one.
+    return dealt.where((F.col("blocks") > 2 * apart) | (F.col("pair") < apart))
+
+
 def compare(group: pa.Table, percent: int) -> pa.Table:
     """Links among the sets of one group or pair of blocks."""
     digests = group.column("digest").to_pylist()
@@ -221,8 +257,9 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     if not 1 <= percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     frequent = frequent_shingles(documents, words)
-    found = written(signatures(documents, words, percent, frequent), "jaccard")
-    keyed = found.select(F.explode("keys").alias("key"), "digest")
+    signed = signatures(documents, words, percent, frequent)
+    found = written(signed.drop("keys"), "jaccard")
+    keyed = signed.select(F.explode("keys").alias("key"), "digest")  # worked out again: stored keys take half the space of the texts
     met = keyed.repartition("key").sortWithinPartitions("key", "digest").mapInArrow(meetings, "src long, dst long")
     groups = connected_components(written(met.distinct(), "jaccard"))
 
@@ -231,21 +268,12 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     blocks = members.groupBy("of").agg(F.ceil(F.sum("n") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
     members = written(members.join(blocks, "of"), "jaccard")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = list(shingle_sets(batch.column("text"), words, frequent))
-            own = pa.array([set_digest(s) for s in sets], pa.int64())  # another text may have the same id
-            columns = [*(batch.column(c) for c in ("digest", "of", "blocks")), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.record_batch(columns, ["digest", "of", "blocks", "shingles"]).filter(pc.equal(own, batch.column("digest")))
-
-    # Merged at every size: members grow with the documents, so they are never broadcast.
-    texts = documents.select("doc_id", "text").join(members.select("doc_id", "digest", "of", "blocks").hint("merge"), "doc_id")
-    own = F.pmod("digest", "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = texts.mapInArrow(run, "digest long, of long, blocks int, shingles binary").select("digest", "of", "shingles", own.alias("own"), other)
-    tasks = dealt.groupBy("of", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    links = tasks.applyInArrow(lambda group: compare(group, percent), "src long, dst long")
-    linked = connected_components(written(links, "jaccard"))
+    members = written(sets_of(documents, members, words, frequent), "jaccard")
+    links = []
+    for apart in range((members.agg(F.max("blocks")).first()[0] or 1) // 2 + 1):
+        tasks = beside(members, apart).select("of", "pair", "digest", "shingles").groupBy("of", "pair")
+        links.append(written(tasks.applyInArrow(lambda group: compare(group, percent), "src long, dst long"), "jaccard"))
+    linked = connected_components(reduce(DataFrame.unionByName, links))
 
     # One row for each set that has company; all other documents are components of their own.
     label = F.coalesce("component", "digest")
@@ -253,7 +281,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     places = labelled.join(smallest, "label").select("digest", "component_id")
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.drop("keys").join(places, "digest", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
+    return found.join(places, "digest", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

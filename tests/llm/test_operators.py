@@ -113,6 +113,24 @@ def test_similar_sets_form_components(documents, texts, words, percent):
     assert found == [(i, len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_similar_sets_of_groups_in_many_blocks(documents, texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 400)
+    test_similar_sets_form_components(documents, texts, 2, 60)
+
+
+def test_blocks_meet_once_and_sets_are_copied_twice_at_most(spark):
+    sets = spark.range(60).selectExpr("id div 10 as of", "int(id div 10 + 1) as blocks", "id % 10 as digest", "'' as shingles")
+    met = Counter()
+    for apart in range(4):
+        dealt = jaccard.beside(sets, apart).collect()
+        assert max(Counter((r.of, r.digest) for r in dealt).values()) <= 2
+        pairs = {(r.of, r.pair): set() for r in dealt}
+        for r in dealt:
+            pairs[r.of, r.pair].add(r.digest % r.blocks)
+        met.update((of, *sorted(blocks)) for (of, _), blocks in pairs.items())
+    assert met == Counter((n - 1, *sorted({a, b})) for n in range(1, 7) for a in range(n) for b in range(a, n))
+
+
 def test_similar_sets_without_common_neighbours(spark):
     """Three of five words are shared, but no two that are neighbours in the order of hashes."""
     a, b, c, d, e = sorted("abcde", key=lambda w: int(next(jaccard.shingle_sets(pa.array([w]), 1))[0]))
