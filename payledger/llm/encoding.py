@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class TextEncoder:
         if len(self.words) > self.limit:
             self.forget()
         names = distinct.to_pylist()
-        rows = np.fromiter((self.words.get(x, -1) for x in names), np.int64, len(names))
+        rows = np.fromiter(map(self.words.get, names, repeat(-1)), np.int64, len(names))
         fresh = np.flatnonzero(rows < 0)
         if len(fresh):
             new = distinct.take(pa.array(fresh))
@@ -66,9 +67,10 @@ class TextEncoder:
             tails = pc.if_else(whole, "", pc.struct_field(parts, "tail"))
             pairs = np.column_stack((self._stem_rows(stems), self._stem_rows(tails)))
             ids, starts = self.stem_ids.take(pairs.ravel())
-            rows[fresh] = len(self.word_ids) + np.arange(len(fresh))
+            at = len(self.word_ids)
+            rows[fresh] = np.arange(at, at + len(fresh))
             self.word_ids.append(ids, np.diff(starts[::2]))
-            self.words.update((names[i], r) for i, r in zip(fresh.tolist(), rows[fresh].tolist()))
+            self.words.update(zip(map(names.__getitem__, fresh.tolist()), range(at, at + len(fresh))))
         return rows
 
     def _stem_rows(self, stems: pa.Array) -> np.ndarray:
@@ -79,7 +81,7 @@ class TextEncoder:
             at = len(self.stem_ids)
             self.stem_ids.append(*self.encode_words(fresh))
             self.stems.update(zip(fresh, range(at, at + len(fresh))))
-        return np.fromiter((self.stems[x] for x in names), np.int64, len(names))[coded.indices.to_numpy()]
+        return np.fromiter(map(self.stems.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
 
 
 def is_plain(word: str) -> bool:
